@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwright.operators import analytics as A
 from orderwright.operators import approx as X
 from orderwright.operators import views as V
+from orderwright.plans.feeds_sql import exact_mean_sql, query
 from orderwright.plans.loading import planned_load
 from orderwright.plans.load import customers_table, order_items_table, orders_table
 
@@ -119,3 +120,102 @@ def approx_daily_distinct_customers(spark: SparkSession, feed_dir: str) -> DataF
 def approx_order_value_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per UTC day: orders and estimated median and 90th percentile of totals."""
     return X.approx_order_value_quantiles(orders_table(planned_load(spark, feed_dir)))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+
+_DAY = "CAST(order_ts AS DATE)"
+_LINE = "unit_price * quantity"
+
+DAILY_METRICS_SQL = query(
+    f"""SELECT {_DAY} AS date, count(*) AS orders_count, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+          {exact_mean_sql('sum(total_amount)', 'count(*)')} AS average_order_value
+   FROM ld_orders GROUP BY {_DAY} ORDER BY date"""
+)
+TOP_CUSTOMERS_SQL = query(
+    """SELECT c.customer_id, c.email, c.full_name, CAST(s.spend AS DECIMAL(22,2)) AS lifetime_spend
+   FROM (SELECT customer_id, sum(total_amount) AS spend FROM ld_orders GROUP BY customer_id) s
+   JOIN ld_customers c USING (customer_id)
+   ORDER BY s.spend DESC, c.customer_id LIMIT 10"""
+)
+SKU_TOTALS_SQL = query(
+    f"""SELECT sku, CAST(sum({_LINE}) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
+   FROM ld_items GROUP BY sku"""
+)
+TOP_SKUS_SQL = query(
+    f"""SELECT sku, CAST(sum({_LINE}) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS units_sold
+   FROM ld_items GROUP BY sku ORDER BY total_revenue DESC, sku LIMIT 10"""
+)
+DQ_INVALID_ORDER_ITEMS_SQL = query(
+    """SELECT order_id, line_no, sku, quantity, unit_price,
+          CASE WHEN quantity <= 0 AND unit_price <= 0 THEN 'invalid quantity and unit_price'
+               WHEN quantity <= 0 THEN 'invalid quantity'
+               WHEN unit_price <= 0 THEN 'invalid unit_price' END AS reason
+   FROM ld_items WHERE quantity <= 0 OR unit_price <= 0"""
+)
+DQ_INVALID_ORDER_STATUS_SQL = query(
+    "SELECT order_id, customer_id, order_ts, status FROM ld_orders WHERE status = 'unknown'"
+)
+DAILY_STATUS_METRICS_SQL = query(
+    f"""SELECT {_DAY} AS date, status, count(*) AS orders_count, CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue
+   FROM ld_orders GROUP BY {_DAY}, status"""
+)
+DAILY_CURRENCY_REVENUE_SQL = query(
+    f"""SELECT {_DAY} AS date, currency, count(*) AS orders_count,
+          CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue
+   FROM ld_orders GROUP BY {_DAY}, currency"""
+)
+MONTHLY_METRICS_SQL = query(
+    f"""SELECT CAST(date_trunc('month', order_ts) AS DATE) AS month, count(*) AS orders_count,
+          CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue,
+          count(DISTINCT customer_id) AS distinct_customers,
+          {exact_mean_sql('sum(total_amount)', 'count(*)')} AS average_order_value
+   FROM ld_orders GROUP BY 1"""
+)
+CUSTOMER_ORDER_SUMMARY_SQL = query(
+    """SELECT c.customer_id, count(o.order_id) AS orders_count,
+          CAST(coalesce(sum(o.total_amount), 0) AS DECIMAL(22,2)) AS lifetime_spend,
+          min(o.order_ts) AS first_order_ts, max(o.order_ts) AS last_order_ts
+   FROM ld_customers c LEFT JOIN ld_orders o USING (customer_id) GROUP BY c.customer_id"""
+)
+CATEGORY_REVENUE_SQL = query(
+    f"""SELECT category, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+          CAST(sum({_LINE}) AS DECIMAL(38,2)) AS revenue
+   FROM ld_items GROUP BY category"""
+)
+COUNTRY_REVENUE_SQL = query(
+    """SELECT c.country_code, count(DISTINCT c.customer_id) AS customers, count(*) AS orders_count,
+          CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS total_revenue
+   FROM ld_orders o JOIN ld_customers c USING (customer_id) GROUP BY c.country_code"""
+)
+SIGNUP_COHORT_REVENUE_SQL = query(
+    """SELECT CAST(date_trunc('month', c.signup_date) AS DATE) AS signup_month,
+          CAST(date_trunc('month', o.order_ts) AS DATE) AS order_month,
+          count(DISTINCT c.customer_id) AS customers, count(*) AS orders_count,
+          CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS total_revenue
+   FROM ld_orders o JOIN ld_customers c USING (customer_id) GROUP BY 1, 2"""
+)
+SKU_DAILY_UNITS_SQL = query(
+    """SELECT CAST(o.order_ts AS DATE) AS date, i.sku, count(*) AS lines, CAST(sum(i.quantity) AS BIGINT) AS units,
+          CAST(sum(i.unit_price * i.quantity) AS DECIMAL(38,2)) AS revenue
+   FROM ld_items i JOIN ld_orders o USING (order_id) GROUP BY 1, 2"""
+)
+ORDER_LINE_RECONCILIATION_SQL = query(
+    """SELECT o.order_id, o.total_amount, CAST(l.line_total AS DECIMAL(38,2)) AS line_total,
+          CAST(o.total_amount - l.line_total AS DECIMAL(38,2)) AS difference
+   FROM ld_orders o
+   JOIN (SELECT order_id, sum(unit_price * quantity) AS line_total FROM ld_items GROUP BY order_id) l USING (order_id)
+   WHERE o.total_amount <> l.line_total"""
+)
+ORDERS_WITHOUT_ITEMS_SQL = query(
+    """SELECT order_id, customer_id, order_ts, status, total_amount FROM ld_orders
+   WHERE order_id NOT IN (SELECT order_id FROM ld_items)"""
+)
+LATE_ORDER_ARRIVALS_SQL = query(
+    f"""SELECT date, orders_count, late_orders,
+          CASE WHEN d >= 0 THEN d // 1000000 ELSE -((-d) // 1000000) END AS max_delay_seconds
+   FROM (SELECT {_DAY} AS date, count(*) AS orders_count,
+                count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(order_ts) > 86400000000) AS late_orders,
+                max(epoch_us(landed_at) - epoch_us(order_ts)) AS d
+         FROM ld_orders GROUP BY {_DAY})"""
+)

@@ -17,6 +17,7 @@ from orderwright.operators.constraints import (
 )
 from orderwright.operators.conform import conversion_violations, stage_customers, stage_order_items, stage_orders
 from orderwright.operators.dedup import distinct_records, exact_duplicates
+from orderwright.plans.feeds_sql import query
 from orderwright.schema import ORDER_ITEMS, ORDERS, RECORD_KEY
 from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 
@@ -197,3 +198,96 @@ def staged_quality_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every integrity and quality check on the staged feeds at once: one violation
     count per check and table."""
     return quality_counts(Staged(spark, feed_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests. The bodies without
+# the feed CTEs are kept apart so the summary of counts can reuse them.
+
+_PK_BODY = """SELECT 'customers' AS table_name, coalesce(CAST(customer_id AS VARCHAR), 'NULL') AS key_value,
+          count(*) AS occurrences
+   FROM c_staged GROUP BY customer_id HAVING count(*) > 1 OR customer_id IS NULL
+   UNION ALL SELECT 'orders', coalesce(CAST(order_id AS VARCHAR), 'NULL'), count(*)
+   FROM o_staged GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
+   UNION ALL SELECT 'order_items',
+          coalesce(CAST(order_id AS VARCHAR), 'NULL') || '|' || coalesce(CAST(line_no AS VARCHAR), 'NULL'), count(*)
+   FROM i_staged GROUP BY order_id, line_no HAVING count(*) > 1 OR order_id IS NULL OR line_no IS NULL"""
+_NN_BODY = " UNION ALL ".join(
+    [f"SELECT 'orders' AS table_name, src_file, src_line, '{c}' AS column_name FROM o_records WHERE {c} IS NULL"
+     for c in ("customer_id", "order_ts", "status", "total_amount")]
+    + [f"SELECT 'order_items', src_file, src_line, '{c}' FROM i_records WHERE {c} IS NULL"
+       for c in ("order_id", "line_no", "sku", "quantity", "unit_price")]
+)
+_FK_BODY = """SELECT 'orders' AS table_name, src_file, src_line, CAST(customer_id AS BIGINT) AS ref_id FROM o_records
+   WHERE customer_id IS NOT NULL
+     AND customer_id NOT IN (SELECT customer_id FROM c_staged WHERE customer_id IS NOT NULL)
+   UNION ALL SELECT 'order_items', src_file, src_line, order_id FROM i_records
+   WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM o_staged WHERE order_id IS NOT NULL)"""
+_PRED_BODY = """SELECT 'email_lowercase' AS rule, src_file, src_line, email AS value FROM c_records
+   WHERE email <> lower(email)
+   UNION ALL SELECT 'status_domain', src_file, src_line, status FROM o_records
+   WHERE status NOT IN ('placed', 'processing', 'shipped', 'cancelled', 'refunded', 'unknown')"""
+_DUP_EMAIL_BODY = """SELECT lower(email) AS normalised_email, count(*) AS occurrences,
+          list(customer_id ORDER BY customer_id) AS customer_ids
+   FROM c_records WHERE email IS NOT NULL GROUP BY lower(email) HAVING count(*) > 1"""
+_ORPHAN_BODY = """SELECT order_id, customer_id, order_ts, status, src_file, src_line FROM o_records
+   WHERE customer_id IS NULL
+      OR customer_id NOT IN (SELECT customer_id FROM c_staged WHERE customer_id IS NOT NULL)"""
+
+CHECK_PRIMARY_KEY_SQL = query(_PK_BODY)
+CHECK_NOT_NULL_SQL = query(_NN_BODY)
+CHECK_FOREIGN_KEY_SQL = query(_FK_BODY)
+CHECK_PREDICATES_SQL = query(_PRED_BODY)
+DQ_DUPLICATE_CUSTOMERS_SQL = query(_DUP_EMAIL_BODY)
+DQ_ORPHANED_ORDERS_SQL = query(_ORPHAN_BODY)
+DQ_INVALID_ORDER_ITEMS_STAGED_SQL = query(
+    """SELECT order_id, line_no, sku, quantity, unit_price,
+          CASE WHEN quantity <= 0 AND unit_price <= 0 THEN 'invalid quantity and unit_price'
+               WHEN quantity <= 0 THEN 'invalid quantity'
+               WHEN unit_price <= 0 THEN 'invalid unit_price' END AS reason,
+          src_file, src_line
+   FROM i_records WHERE quantity <= 0 OR unit_price <= 0"""
+)
+DQ_RAW_STATUS_VALUES_SQL = query(
+    """SELECT status AS status_value, count(*) AS records, count(DISTINCT order_id) AS orders FROM o_records
+   WHERE status IS NULL OR status NOT IN ('placed', 'processing', 'shipped', 'cancelled', 'refunded')
+   GROUP BY status"""
+)
+EXACT_DUPLICATE_ROWS_SQL = """SELECT 'cust_feed' AS table_name, src_file, src_line, count(*) AS copies FROM cust_feed
+   GROUP BY ALL HAVING count(*) > 1
+   UNION ALL SELECT 'order_feed', src_file, src_line, count(*) FROM order_feed GROUP BY ALL HAVING count(*) > 1
+   UNION ALL SELECT 'item_feed', src_file, src_line, count(*) FROM item_feed GROUP BY ALL HAVING count(*) > 1"""
+FEED_FILE_PROFILE_SQL = """SELECT feed, src_file, count(*) AS rows, count(DISTINCT src_line) AS records,
+          max(src_line) AS max_line, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+   FROM (SELECT 'cust_feed' AS feed, src_file, src_line, landed_at FROM cust_feed
+         UNION ALL SELECT 'order_feed', src_file, src_line, landed_at FROM order_feed
+         UNION ALL SELECT 'item_feed', src_file, src_line, landed_at FROM item_feed)
+   GROUP BY feed, src_file"""
+
+
+def _count_of(check: str, table: str, body: str, where: str = "true") -> str:
+    return f"SELECT '{check}' AS check_name, '{table}' AS table_name, (SELECT count(*) FROM ({body}) WHERE {where}) AS violations"
+
+
+def _staged_quality_checks_sql() -> str:
+    from orderwright.plans.staging import CONFORM_VIOLATIONS_SQL
+    from orderwright.plans.feeds_sql import FEEDS_CTE
+
+    conversion = CONFORM_VIOLATIONS_SQL[len(FEEDS_CTE):]
+    parts = [
+        _count_of("primary_key", t, _PK_BODY, f"table_name = '{t}'") for t in ("customers", "orders", "order_items")
+    ]
+    parts += [_count_of("not_null", t, _NN_BODY, f"table_name = '{t}'") for t in ("orders", "order_items")]
+    parts += [_count_of("foreign_key", t, _FK_BODY, f"table_name = '{t}'") for t in ("orders", "order_items")]
+    parts += [
+        _count_of("predicates", "customers", _PRED_BODY, "rule = 'email_lowercase'"),
+        _count_of("predicates", "orders", _PRED_BODY, "rule = 'status_domain'"),
+    ]
+    parts += [_count_of("conversion", t, conversion, f"table_name = '{t}'") for t in ("customers", "orders", "order_items")]
+    parts += [
+        _count_of("duplicate_emails", "customers", _DUP_EMAIL_BODY),
+        _count_of("orphaned_orders", "orders", _ORPHAN_BODY),
+    ]
+    return query(" UNION ALL ".join(parts))
+
+
+STAGED_QUALITY_CHECKS_SQL = _staged_quality_checks_sql()

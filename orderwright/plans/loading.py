@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderwright.functions import clean_email
 from orderwright.operators.conform import stage_customers, stage_order_items, stage_orders
 from orderwright.operators.dedup import distinct_records
+from orderwright.plans.feeds_sql import query
 from orderwright.plans.load import (
     Load,
     build_load,
@@ -187,3 +188,58 @@ __all__ = [
     "planned_load",
     "quarantine",
 ]
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+
+LOAD_CUSTOMERS_SQL = query(
+    "SELECT customer_id, email, full_name, signup_date, country_code, is_active FROM ld_customers"
+)
+LOAD_ORDERS_SQL = query(
+    "SELECT order_id, customer_id, order_ts, status, total_amount, currency FROM ld_orders"
+)
+LOAD_ORDER_ITEMS_SQL = query(
+    "SELECT order_id, line_no, sku, quantity, unit_price, category FROM ld_items"
+)
+LOAD_DROP_REPORT_SQL = query(
+    """SELECT 'customers' AS table_name, (SELECT count(*) FROM cust_feed) AS landed,
+          (SELECT count(*) FROM cust_feed) - (SELECT count(*) FROM ld_customers) AS dropped_duplicate,
+          0 AS dropped_orphan, (SELECT count(*) FROM ld_customers) AS loaded
+   UNION ALL SELECT 'orders', (SELECT count(*) FROM order_feed), 0,
+          (SELECT count(*) FROM order_feed) - (SELECT count(*) FROM ld_orders), (SELECT count(*) FROM ld_orders)
+   UNION ALL SELECT 'order_items', (SELECT count(*) FROM item_feed), 0,
+          (SELECT count(*) FROM item_feed) - (SELECT count(*) FROM ld_items), (SELECT count(*) FROM ld_items)"""
+)
+DROPPED_ROWS_QUARANTINE_SQL = query(
+    """SELECT 'customers' AS table_name, r.src_file, r.src_line, 'duplicate_email' AS reason,
+          r.n - (CASE WHEN k.src_file IS NULL THEN 0 ELSE 1 END) AS copies
+   FROM (SELECT src_file, src_line, count(*) AS n FROM cust_feed GROUP BY src_file, src_line) r
+   LEFT JOIN ld_customers k USING (src_file, src_line)
+   WHERE r.n - (CASE WHEN k.src_file IS NULL THEN 0 ELSE 1 END) > 0
+   UNION ALL
+   SELECT 'orders', src_file, src_line,
+          CASE WHEN customer_id IS NULL THEN 'no_customer_id'
+               WHEN customer_id NOT IN (SELECT customer_id FROM c_staged WHERE customer_id IS NOT NULL)
+               THEN 'unknown_customer' ELSE 'customer_dropped' END,
+          count(*)
+   FROM o_staged
+   WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM ld_customers WHERE customer_id IS NOT NULL)
+   GROUP BY src_file, src_line, customer_id
+   UNION ALL
+   SELECT 'order_items', src_file, src_line,
+          CASE WHEN order_id IS NULL THEN 'no_order_id'
+               WHEN order_id NOT IN (SELECT order_id FROM o_staged) THEN 'unknown_order'
+               ELSE 'order_dropped' END,
+          count(*)
+   FROM i_staged
+   WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM ld_orders)
+   GROUP BY src_file, src_line, order_id"""
+)
+DUPLICATE_CUSTOMER_MAP_SQL = query(
+    """SELECT d.dropped_customer_id, k.customer_id AS kept_customer_id, d.email,
+          (SELECT count(DISTINCT o.order_id) FROM o_staged o WHERE o.customer_id = d.dropped_customer_id) AS lost_orders
+   FROM (SELECT DISTINCT customer_id AS dropped_customer_id, email FROM c_clean
+         WHERE email IS NOT NULL
+           AND customer_id NOT IN (SELECT customer_id FROM ld_customers WHERE customer_id IS NOT NULL)) d
+   JOIN ld_customers k ON d.email = k.email"""
+)

@@ -1,7 +1,22 @@
-"""Reference SQL (DuckDB) for the named queries, gathered from beside their code."""
+"""Reference SQL (DuckDB) for the named jobs, gathered from beside their code.
+
+A job ``name`` has reference SQL when its module defines ``NAME_SQL``; the SQL runs
+over DuckDB views named after the feed tables.
+"""
 
 from __future__ import annotations
 
+from orderwright.plans import analytics, checks, loading, report, staging, warehouse
+
+MODULES = (staging, loading, checks, analytics, warehouse, report)
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    out: dict[str, str] = {}
+    for module in MODULES:
+        for attr in dir(module):
+            if attr.endswith("_SQL") and attr.isupper():
+                name = attr[: -len("_SQL")].lower()
+                if callable(getattr(module, name, None)):
+                    out[name] = getattr(module, attr)
+    return out

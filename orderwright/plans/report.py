@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.operators import views as V
+from orderwright.plans.feeds_sql import query
 from orderwright.plans.warehouse import Warehouse, load_into, new_warehouse
 
 # Section titles of the business report, in report order (one per view).
@@ -130,3 +131,31 @@ def report_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
 def all_view_frames(customers: DataFrame, orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
     """The seven views over three DataFrames, keyed by SQL name."""
     return V.all_views(customers, orders, items)
+
+
+# Reference SQL (DuckDB) of the summary, used by the tests.
+
+REPORT_SUMMARY_SQL = query(
+    """, spend AS (SELECT customer_id, sum(total_amount) AS s FROM ld_orders GROUP BY customer_id),
+   top2 AS (SELECT sum(s) AS s FROM (SELECT s FROM spend ORDER BY s DESC, customer_id LIMIT 2)),
+   skus AS (SELECT sku, sum(unit_price * quantity) AS r FROM ld_items GROUP BY sku),
+   top_sku AS (SELECT r FROM skus ORDER BY r DESC, sku LIMIT 1),
+   totals AS (SELECT (SELECT count(*) FROM ld_orders) AS n, (SELECT coalesce(sum(total_amount), 0) FROM ld_orders) AS rev,
+                     (SELECT sum(unit_price * quantity) FROM ld_items) AS line_rev)
+   SELECT 'orders_count' AS metric, CAST(n AS DOUBLE) AS value FROM totals
+   UNION ALL SELECT 'total_revenue', CAST(rev AS DOUBLE) FROM totals
+   UNION ALL SELECT 'active_days', CAST((SELECT count(DISTINCT CAST(order_ts AS DATE)) FROM ld_orders) AS DOUBLE)
+   UNION ALL SELECT 'top2_customer_share_pct',
+          CASE WHEN rev <> 0 THEN 100.0 * CAST((SELECT s FROM top2) AS DOUBLE) / CAST(rev AS DOUBLE) END FROM totals
+   UNION ALL SELECT 'top_sku_share_pct',
+          CASE WHEN line_rev <> 0 THEN 100.0 * CAST((SELECT r FROM top_sku) AS DOUBLE) / CAST(line_rev AS DOUBLE) END
+          FROM totals
+   UNION ALL SELECT 'dq_duplicate_customers_rows', CAST((SELECT count(*) FROM (SELECT lower(email) FROM ld_customers
+          WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS DOUBLE)
+   UNION ALL SELECT 'dq_orphaned_orders_rows', CAST((SELECT count(*) FROM ld_orders
+          WHERE customer_id NOT IN (SELECT customer_id FROM ld_customers)) AS DOUBLE)
+   UNION ALL SELECT 'dq_invalid_order_items_rows',
+          CAST((SELECT count(*) FROM ld_items WHERE quantity <= 0 OR unit_price <= 0) AS DOUBLE)
+   UNION ALL SELECT 'dq_invalid_order_status_rows',
+          CAST((SELECT count(*) FROM ld_orders WHERE status = 'unknown') AS DOUBLE)"""
+)

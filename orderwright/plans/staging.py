@@ -27,8 +27,10 @@ from orderwright.operators.conform import (
 )
 from orderwright.operators.dedup import distinct_records, keep_first
 from orderwright.operators.orphans import keep_referenced
+from orderwright.plans.feeds_sql import STATUS_SQL, query
 from orderwright.plans.load import build_load, clean_customers
-from orderwright.schema import RECORD_KEY
+from orderwright.functions.text import MISSING_TOKENS
+from orderwright.schema import CSV_TEXT_COLUMNS, RECORD_KEY
 from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 
 
@@ -165,7 +167,8 @@ def drop_orphan_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Order records whose customer survived deduplication."""
     survivors = _dedup(spark, feed_dir, keep_null=False)
     orders = stage_orders(read_order_feed(spark, feed_dir)).select("order_id", "customer_id", *RECORD_KEY)
-    return distinct_records(keep_referenced(orders, survivors, "customer_id"))
+    kept = keep_referenced(orders, survivors, "customer_id")
+    return distinct_records(kept.select("order_id", "customer_id", *RECORD_KEY))
 
 
 def drop_orphan_items(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -194,3 +197,77 @@ __all__ = [
     "null_missing_tokens",
     "validate_email",
 ]
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the tests.
+
+def _token_cells_sql() -> str:
+    listed = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+    parts = [
+        f"SELECT '{table}' AS table_name, src_file, src_line, '{c}' AS column_name, {c} AS raw_value "
+        f"FROM {table} WHERE {c} IN ({listed})"
+        for table, columns in CSV_TEXT_COLUMNS.items()
+        for c in columns
+    ]
+    return "SELECT DISTINCT * FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+NULL_MISSING_TOKENS_SQL = _token_cells_sql()
+CONFORM_CUSTOMERS_SQL = query(
+    "SELECT customer_id, email, full_name, signup_date, country_code, is_active, src_file, src_line FROM c_records"
+)
+CONFORM_ORDERS_SQL = query(
+    "SELECT order_id, customer_id, order_ts, status, total_amount, currency, src_file, src_line FROM o_records"
+)
+CONFORM_ORDER_ITEMS_SQL = query(
+    "SELECT order_id, line_no, sku, quantity, unit_price, category, src_file, src_line FROM i_records"
+)
+CONFORM_VIOLATIONS_SQL = query(
+    """SELECT 'customers' AS table_name, src_file, src_line, 'customer_id' AS column_name,
+          CAST(raw_customer_id AS VARCHAR) AS raw_value
+   FROM c_records WHERE raw_customer_id IS NOT NULL AND customer_id IS NULL
+   UNION ALL SELECT 'customers', src_file, src_line, 'signup_date', raw_signup_date
+   FROM c_records WHERE raw_signup_date IS NOT NULL AND signup_date IS NULL
+   UNION ALL SELECT 'customers', src_file, src_line, 'is_active', raw_is_active
+   FROM c_records WHERE raw_is_active IS NOT NULL AND is_active IS NULL
+   UNION ALL SELECT 'customers', src_file, src_line, 'country_code', country_code
+   FROM c_records WHERE length(country_code) > 2
+   UNION ALL SELECT 'orders', src_file, src_line, 'customer_id', CAST(raw_customer_id AS VARCHAR)
+   FROM o_records WHERE raw_customer_id IS NOT NULL AND customer_id IS NULL
+   UNION ALL SELECT 'orders', src_file, src_line, 'order_ts', raw_order_ts
+   FROM o_records WHERE raw_order_ts IS NOT NULL AND order_ts IS NULL
+   UNION ALL SELECT 'orders', src_file, src_line, 'total_amount', raw_total_amount
+   FROM o_records WHERE raw_total_amount IS NOT NULL AND total_amount IS NULL
+   UNION ALL SELECT 'orders', src_file, src_line, 'currency', currency
+   FROM o_records WHERE length(currency) > 3
+   UNION ALL SELECT 'order_items', src_file, src_line, 'quantity', raw_quantity
+   FROM i_records WHERE raw_quantity IS NOT NULL AND quantity IS NULL
+   UNION ALL SELECT 'order_items', src_file, src_line, 'unit_price', raw_unit_price
+   FROM i_records WHERE raw_unit_price IS NOT NULL AND unit_price IS NULL"""
+)
+NORMALIZE_SIGNUP_DATE_SQL = query(
+    "SELECT src_file, src_line, raw_signup_date AS signup_date_text, signup_date FROM c_records"
+)
+LOWERCASE_EMAIL_SQL = query(
+    "SELECT src_file, src_line, email AS email_text, lower(email) AS email_lower FROM c_records"
+)
+VALIDATE_EMAIL_SQL = query(
+    """SELECT r.src_file, r.src_line, r.email AS email_text, c.email
+   FROM c_records r JOIN (SELECT DISTINCT src_file, src_line, email FROM c_clean) c USING (src_file, src_line)"""
+)
+NORMALIZE_ORDER_TS_SQL = query(
+    "SELECT src_file, src_line, raw_order_ts AS order_ts_text, order_ts FROM o_records"
+)
+NORMALIZE_STATUS_SQL = query(
+    f"SELECT src_file, src_line, status AS status_text, {STATUS_SQL} AS status FROM o_records"
+)
+ABSOLUTE_PRICE_SQL = query(
+    "SELECT src_file, src_line, raw_unit_price AS unit_price_text, unit_price, abs(unit_price) AS abs_price FROM i_records"
+)
+DEDUP_CUSTOMERS_SQL = query("SELECT customer_id, email, src_file, src_line FROM ld_customers")
+DEDUP_CUSTOMERS_KEEP_NULL_SQL = query(
+    """SELECT customer_id, email, src_file, src_line FROM ld_customers WHERE email IS NOT NULL
+   UNION ALL SELECT DISTINCT customer_id, email, src_file, src_line FROM c_clean WHERE email IS NULL"""
+)
+DROP_ORPHAN_ORDERS_SQL = query("SELECT DISTINCT order_id, customer_id, src_file, src_line FROM ld_orders")
+DROP_ORPHAN_ITEMS_SQL = query("SELECT DISTINCT order_id, line_no, src_file, src_line FROM ld_items")
