@@ -22,8 +22,11 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 
 def to_money_sql(expr: str) -> str:
-    rounded = f"round(try_cast(regexp_extract({expr}, {raw_pattern(DECIMAL_TEXT)}, 1) AS DECIMAL(38,3)), 2)"
-    return f"(CASE WHEN abs({rounded}) < {MONEY_LIMIT} THEN try_cast({rounded} AS {MONEY_TYPE}) END)"
+    # DECIMAL(18,3) is long-backed (fast) and holds every value below 10^15, far
+    # beyond what can be stored; larger text fails the cast and is rejected like any
+    # value of 10^10 or more, which the final cast to DECIMAL(12,2) turns into NULL.
+    head = f"regexp_extract({expr}, {raw_pattern(DECIMAL_TEXT)}, 1)"
+    return f"try_cast(round(try_cast({head} AS DECIMAL(18,3)), 2) AS {MONEY_TYPE})"
 
 
 def to_money(col: str) -> Column:

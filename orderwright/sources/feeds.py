@@ -14,12 +14,27 @@ def feed_path(feed_dir: str, name: str) -> str:
     return os.path.join(feed_dir, f"{name}.parquet")
 
 
-def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Cleaning parses every row with regular expressions before the first shuffle, so
+    a feed stored as one unsplittable file (one row group) would be parsed by a
+    single task. Only then are the rows dealt round-robin over the available cores;
+    a feed that already splits into enough partitions (any large feed) is left as is
+    and pays no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_feed(spark: SparkSession, feed_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
     """Read one landed feed (``cust_feed``, ``order_feed`` or ``item_feed``) under its
     declared schema. Column pruning and filters reach the Parquet scan."""
     if name not in FEED_SCHEMAS:
         raise ValueError(f"unknown feed {name!r}; expected one of {sorted(FEED_SCHEMAS)}")
-    return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feed_dir, name))
+    df = spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feed_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_cust_feed(spark: SparkSession, feed_dir: str) -> DataFrame:
