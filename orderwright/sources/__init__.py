@@ -1,4 +1,4 @@
-"""Readers for the landed feeds."""
+"""Readers for the landed feeds: Parquet landing tables and raw landing files."""
 
 from orderwright.sources.feeds import (
     feed_path,
@@ -6,6 +6,18 @@ from orderwright.sources.feeds import (
     read_feed,
     read_item_feed,
     read_order_feed,
+    spread,
 )
+from orderwright.sources.files import read_landing_csv, read_landing_jsonl, with_record_numbers
 
-__all__ = ["feed_path", "read_cust_feed", "read_feed", "read_item_feed", "read_order_feed"]
+__all__ = [
+    "feed_path",
+    "read_cust_feed",
+    "read_feed",
+    "read_item_feed",
+    "read_landing_csv",
+    "read_landing_jsonl",
+    "read_order_feed",
+    "spread",
+    "with_record_numbers",
+]
