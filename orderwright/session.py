@@ -51,7 +51,6 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/").rsplit("/", 1)[0]
     if spark.sparkContext.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="orderwright-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
         return folder
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
