@@ -291,3 +291,65 @@ def _staged_quality_checks_sql() -> str:
 
 
 STAGED_QUALITY_CHECKS_SQL = _staged_quality_checks_sql()
+
+
+def order_resends(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders delivered as more than one landed record (re-sent later, often with
+    another status): records, distinct delivered statuses, and the first and last
+    status in file order. Shows which status changes the load's key check rejects."""
+    records = distinct_records(
+        read_order_feed(spark, feed_dir).select("order_id", "status", *RECORD_KEY)
+    )
+    order_key = F.struct("src_file", "src_line")
+    return (
+        records.groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct(F.coalesce(F.col("status"), F.lit("\u0000null"))).alias("distinct_statuses"),
+            F.min_by("status", order_key).alias("first_status"),
+            F.max_by("status", order_key).alias("last_status"),
+        )
+        .where(F.col("records") > 1)
+    )
+
+
+def customer_resends(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Customer ids delivered as more than one landed record, with how many distinct
+    cleaned e-mails, names and country codes their records carry, and the first and
+    last file. A re-send with a new e-mail survives deduplication twice and breaks
+    the customer key."""
+    from orderwright.functions import clean_email
+
+    staged = stage_customers(read_cust_feed(spark, feed_dir))
+    records = distinct_records(
+        staged.select("customer_id", clean_email("email").alias("email"), "full_name", "country_code", *RECORD_KEY)
+    )
+    return (
+        records.groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_distinct("email").alias("distinct_emails"),
+            F.count_distinct("full_name").alias("distinct_names"),
+            F.count_distinct("country_code").alias("distinct_countries"),
+            F.min("src_file").alias("first_file"),
+            F.max("src_file").alias("last_file"),
+        )
+        .where(F.col("records") > 1)
+    )
+
+
+ORDER_RESENDS_SQL = query(
+    """SELECT order_id, count(*) AS records,
+          count(DISTINCT coalesce(status, chr(0) || 'null')) AS distinct_statuses,
+          first(status ORDER BY src_file, src_line) AS first_status,
+          last(status ORDER BY src_file, src_line) AS last_status
+   FROM (SELECT DISTINCT order_id, status, src_file, src_line FROM order_feed)
+   GROUP BY order_id HAVING count(*) > 1"""
+)
+CUSTOMER_RESENDS_SQL = query(
+    """SELECT customer_id, count(*) AS records, count(DISTINCT email) AS distinct_emails,
+          count(DISTINCT full_name) AS distinct_names, count(DISTINCT country_code) AS distinct_countries,
+          min(src_file) AS first_file, max(src_file) AS last_file
+   FROM (SELECT DISTINCT customer_id, email, full_name, country_code, src_file, src_line FROM c_clean)
+   GROUP BY customer_id HAVING count(*) > 1"""
+)
