@@ -44,9 +44,17 @@ def keep_first(
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per landed record (``src_file``, ``src_line``): rows with the same
-    record key are identical copies, so any one of them stands for the record."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per landed record (``src_file``, ``src_line``).
+
+    Rows with the same record key are identical copies, so the distinct rows of any
+    projection that keeps the record key are the records. ``distinct`` plans as a
+    hash aggregate with every column as key (copies collapse map-side), where
+    ``dropDuplicates`` on the key alone would keep the other columns with ``first``
+    and fall back to a sort-based aggregate for text columns."""
+    missing = [k for k in RECORD_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_records needs the record key; missing {missing}")
+    return df.distinct()
 
 
 def exact_duplicates(feed: DataFrame, table_name: str) -> DataFrame:
