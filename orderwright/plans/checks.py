@@ -19,19 +19,36 @@ from orderwright.operators.conform import conversion_violations, stage_customers
 from orderwright.operators.dedup import distinct_records, exact_duplicates
 from orderwright.plans.feeds_sql import query
 from orderwright.schema import ORDER_ITEMS, ORDERS, RECORD_KEY
+from orderwright.session import scratch_path
 from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 
 
 class Staged:
-    """The three feeds of ``feed_dir``, typed but with every landed row."""
+    """The three feeds of ``feed_dir``, typed but with every landed row.
 
-    def __init__(self, spark: SparkSession, feed_dir: str):
+    Each check plans only the columns it reads, so a check of keys never parses a
+    date. With ``written`` the typed rows are written once to Parquet under the
+    shared folder and read back instead, for suites whose checks all need the
+    expensive columns; on the feeds measured so far parsing per check was faster
+    than the extra write."""
+
+    def __init__(self, spark: SparkSession, feed_dir: str, written: bool = False):
         self.cust_feed = read_cust_feed(spark, feed_dir)
         self.order_feed = read_order_feed(spark, feed_dir)
         self.item_feed = read_item_feed(spark, feed_dir)
         self.customers = stage_customers(self.cust_feed)
         self.orders = stage_orders(self.order_feed)
         self.order_items = stage_order_items(self.item_feed)
+        if written:
+            root = scratch_path(spark, "staged-feeds")
+            self.customers = _written(self.customers, f"{root}/customers")
+            self.orders = _written(self.orders, f"{root}/orders")
+            self.order_items = _written(self.order_items, f"{root}/order_items")
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def primary_key_violations(staged: Staged) -> DataFrame:
