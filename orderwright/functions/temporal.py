@@ -1,9 +1,9 @@
 """Mixed-format date and timestamp parsing to UTC, independent of the session time zone.
 
 Each accepted layout is one regular expression. A value that matches is rewritten,
-in one ``regexp_replace``, to a canonical ``yyyy-M-dTH:m[:s][.ffffff]|zone`` text;
-the zone defaults to ``Z`` (text without a zone is UTC) and ``try_to_timestamp``
-with an explicit offset turns it into an instant. Because the offset is always
+in one ``regexp_replace``, to a canonical ``yyyy-M-d[THH:mm[:ss][.ffffff]]zone``
+text whose zone is always explicit (``Z`` where the text has none: text without a
+zone is UTC), and ``try_to_timestamp`` turns it into an instant. Because the offset is always
 explicit, the instant never depends on ``spark.sql.session.timeZone``. Impossible
 dates (``2021-02-30``) and out-of-range clock values give NULL through the strict
 parser; text matching no layout gives NULL.
@@ -18,49 +18,40 @@ from orderwright.functions.text import strip_whitespace_sql
 
 CANONICAL_FORMAT = "yyyy-M-d['T'H:m[:s][.SSSSSS]]XXX"
 
+_YMD = r"(\d{4})([-/])(\d{2})\2(\d{2})"  # groups 1-4 (2 is the separator)
+_MDY = r"(\d{1,2})/(\d{1,2})/(\d{4})"  # groups 1-3
+_ZONE = r"(Z|[+-]\d{2}:\d{2})"
+
+# Each layout is (pattern, replacement): the replacement rewrites a matching value
+# to the canonical text, zone included ('Z' where the text has none).
 # Order timestamps: yyyy-MM-dd or yyyy/MM/dd, 'T' or space, HH:mm:ss[.fraction],
-# optionally 'Z' or +-hh:mm. Fraction digits beyond the sixth are dropped.
-ORDER_TS_ISO = (
-    r"\A(\d{4})([-/])(\d{2})\2(\d{2})[T ](\d{2}):(\d{2})(:\d{2})(?:(\.\d{1,6})\d*)?"
-    r"(Z|[+-]\d{2}:\d{2})?\z",
-    "$1-$3-$4T$5:$6$7$8|$9",
-)
-# Order timestamps, month first: M/d/yyyy H:mm[:ss], always UTC.
-ORDER_TS_US = (
-    r"\A(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z",
-    "$3-$1-$2T$4:$5$6|",
-)
-# Signup dates: yyyy-MM-dd or yyyy/MM/dd, optionally a space or 'T' and
-# H:mm[:ss[.fraction]], optionally 'Z' or +-hh:mm.
-SIGNUP_ISO = (
-    r"\A(\d{4})([-/])(\d{2})\2(\d{2})"
-    r"(?:[T ](\d{1,2}):(\d{2})(?:(:\d{2})(?:(\.\d{1,6})\d*)?)?(Z|[+-]\d{2}:\d{2})?)?\z",
-    "$1-$3-$4T$5:$6$7$8|$9",
+# optionally 'Z' or +-hh:mm (fraction digits beyond the sixth are dropped); and
+# month-first M/d/yyyy H:mm[:ss], always UTC.
+_ORDER_TIME = r"[T ](\d{2}):(\d{2})(:\d{2})(?:(\.\d{1,6})\d*)?"
+ORDER_TS_LAYOUTS = (
+    (rf"\A{_YMD}{_ORDER_TIME}{_ZONE}\z", "$1-$3-$4T$5:$6$7$8$9"),
+    (rf"\A{_YMD}{_ORDER_TIME}\z", "$1-$3-$4T$5:$6$7$8Z"),
+    (rf"\A{_MDY} (\d{{1,2}}):(\d{{2}})(:\d{{2}})?\z", "$3-$1-$2T$4:$5$6Z"),
 )
-# Signup dates, month first: M/d/yyyy with the same optional time and zone.
-SIGNUP_US = (
-    r"\A(\d{1,2})/(\d{1,2})/(\d{4})"
-    r"(?:[T ](\d{1,2}):(\d{2})(?:(:\d{2})(?:(\.\d{1,6})\d*)?)?(Z|[+-]\d{2}:\d{2})?)?\z",
-    "$3-$1-$2T$4:$5$6$7|$8",
+# Signup dates: yyyy-MM-dd, yyyy/MM/dd or M/d/yyyy, optionally a space or 'T' and
+# H:mm[:ss[.fraction]], optionally 'Z' or +-hh:mm; most carry a date only.
+_SIGNUP_TIME = r"[T ](\d{1,2}):(\d{2})(?:(:\d{2})(?:(\.\d{1,6})\d*)?)?"
+SIGNUP_LAYOUTS = (
+    (rf"\A{_YMD}\z", "$1-$3-$4Z"),
+    (rf"\A{_MDY}\z", "$3-$1-$2Z"),
+    (rf"\A{_YMD}{_SIGNUP_TIME}{_ZONE}\z", "$1-$3-$4T$5:$6$7$8$9"),
+    (rf"\A{_YMD}{_SIGNUP_TIME}\z", "$1-$3-$4T$5:$6$7$8Z"),
+    (rf"\A{_MDY}{_SIGNUP_TIME}{_ZONE}\z", "$3-$1-$2T$4:$5$6$7$8"),
+    (rf"\A{_MDY}{_SIGNUP_TIME}\z", "$3-$1-$2T$4:$5$6$7Z"),
 )
 
-ORDER_TS_LAYOUTS = (ORDER_TS_ISO, ORDER_TS_US)
-SIGNUP_LAYOUTS = (SIGNUP_ISO, SIGNUP_US)
-
-
-def _instant_sql(canonical: str) -> str:
-    # canonical is 'date[Ttime]|zone'; a date without a time leaves a 'T:' to drop.
-    body = f"replace(substring_index({canonical}, '|', 1), 'T:', '')"
-    zone = f"substring_index({canonical}, '|', -1)"
-    text = f"concat({body}, CASE WHEN {zone} = '' THEN 'Z' ELSE {zone} END)"
-    return f"try_to_timestamp({text}, {quote(CANONICAL_FORMAT)})"
-
 
 def parse_layouts_sql(expr: str, layouts: tuple[tuple[str, str], ...]) -> str:
-    """SQL of the UTC instant of ``expr`` under the first matching layout."""
+    """SQL of the UTC instant of ``expr`` under the first matching layout: one
+    ``RLIKE`` per layout tried and a single ``regexp_replace`` for the match."""
     branches = " ".join(
         f"WHEN {expr} RLIKE {raw_pattern(p)} "
-        f"THEN {_instant_sql(f'regexp_replace({expr}, {raw_pattern(p)}, {quote(repl)})')}"
+        f"THEN try_to_timestamp(regexp_replace({expr}, {raw_pattern(p)}, {quote(repl)}), {quote(CANONICAL_FORMAT)})"
         for p, repl in layouts
     )
     return f"(CASE {branches} END)"

@@ -274,7 +274,8 @@ EXACT_DUPLICATE_ROWS_SQL = """SELECT 'cust_feed' AS table_name, src_file, src_li
    UNION ALL SELECT 'order_feed', src_file, src_line, count(*) FROM order_feed GROUP BY ALL HAVING count(*) > 1
    UNION ALL SELECT 'item_feed', src_file, src_line, count(*) FROM item_feed GROUP BY ALL HAVING count(*) > 1"""
 FEED_FILE_PROFILE_SQL = """SELECT feed, src_file, count(*) AS rows, count(DISTINCT src_line) AS records,
-          max(src_line) AS max_line, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+          max(src_line) AS max_line, min(landed_at) AT TIME ZONE 'UTC' AS first_landed,
+          max(landed_at) AT TIME ZONE 'UTC' AS last_landed
    FROM (SELECT 'cust_feed' AS feed, src_file, src_line, landed_at FROM cust_feed
          UNION ALL SELECT 'order_feed', src_file, src_line, landed_at FROM order_feed
          UNION ALL SELECT 'item_feed', src_file, src_line, landed_at FROM item_feed)

@@ -14,16 +14,22 @@ def feed_path(feed_dir: str, name: str) -> str:
     return os.path.join(feed_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+# Scans with at most this many partitions are small (a few splits of at most
+# spark.sql.files.maxPartitionBytes each): spreading them costs a bounded shuffle.
+SPREAD_AT_MOST = 8
+
+
+def spread(df: DataFrame, at_most: int = SPREAD_AT_MOST) -> DataFrame:
+    """Spread a small scan over the session's cores.
 
     Cleaning parses every row with regular expressions before the first shuffle, so
     a feed stored as one unsplittable file (one row group) would be parsed by a
-    single task. Only then are the rows dealt round-robin over the available cores;
-    a feed that already splits into enough partitions (any large feed) is left as is
-    and pays no extra shuffle."""
+    single task. A scan of at most ``at_most`` partitions, fewer than the cores, is
+    dealt round-robin over the cores; any larger feed already runs one task per
+    split and is left as is, paying no extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    partitions = df.rdd.getNumPartitions()
+    if partitions <= at_most and partitions < cores:
         return df.repartition(cores)
     return df
 
