@@ -139,9 +139,10 @@ def dq_invalid_order_status(orders: DataFrame) -> DataFrame:
 
 
 def all_views(customers: DataFrame, orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """The seven views over three tables, keyed by SQL name, in report order."""
+    """The seven views over three tables, keyed by SQL name, in report order. Read
+    directly, the daily view returns its rows sorted by date."""
     return {
-        "vw_daily_metrics": daily_metrics(orders),
+        "vw_daily_metrics": daily_metrics(orders).orderBy("date"),
         "vw_top_customers": top_customers(customers, orders),
         "vw_top_skus": top_skus(items),
         "vw_dq_duplicate_customers": dq_duplicate_customers(customers),
