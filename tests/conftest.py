@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import time
 from pathlib import Path
 
 import pytest
 
-from orderwright.schema import CUST_FEED_SCHEMA, ITEM_FEED_SCHEMA, ORDER_FEED_SCHEMA
 from orderwright.session import build_local_session
 
 # Collected timestamps are rendered in the process time zone; keep it UTC.
@@ -40,24 +38,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_root() / "odd")
-
-
-LANDED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def cust_rows(spark, rows):
-    """Customer feed rows from (customer_id, email, full_name, signup_date,
-    country_code, is_active, src_file, src_line) tuples."""
-    return spark.createDataFrame([(*r, LANDED) for r in rows], CUST_FEED_SCHEMA)
-
-
-def order_rows(spark, rows):
-    """Order feed rows from (order_id, customer_id, order_ts, status, total_amount,
-    currency, src_file, src_line) tuples."""
-    return spark.createDataFrame([(*r, LANDED) for r in rows], ORDER_FEED_SCHEMA)
-
-
-def item_rows(spark, rows):
-    """Item feed rows from (order_id, line_no, sku, quantity, unit_price, category,
-    src_file, src_line) tuples."""
-    return spark.createDataFrame([(*r, LANDED) for r in rows], ITEM_FEED_SCHEMA)

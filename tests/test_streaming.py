@@ -4,7 +4,7 @@ and when a record that comes earlier in file order lands later."""
 from __future__ import annotations
 
 from compare import differences, spark_rows
-from conftest import cust_rows, item_rows, order_rows
+from feedrows import cust_rows, item_rows, order_rows
 
 from orderwright.operators import views as V
 from orderwright.plans.load import build_load, customers_table, order_items_table, orders_table

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import cust_rows, item_rows, order_rows
+from feedrows import cust_rows, item_rows, order_rows
 from pyspark.sql import functions as F
 
 from orderwright.plans.warehouse import LoadRejected, Warehouse, run_load
