@@ -1,5 +1,10 @@
 """Named analytical and data-quality jobs over the loaded tables, each a function of
 ``(spark, feed_dir)`` that plans the load and the query on top of it in one lazy plan.
+
+Jobs that join order lines to the loaded orders start from the priced lines before
+the orphan drop, and jobs that join per-customer order figures to the loaded
+customers start from the orders before the orphan drop: their own join keeps exactly
+the loaded rows, so the plan has one join over the large table instead of two.
 """
 
 from __future__ import annotations
@@ -11,7 +16,14 @@ from orderwright.operators import approx as X
 from orderwright.operators import views as V
 from orderwright.plans.feeds_sql import exact_mean_sql, query
 from orderwright.plans.loading import planned_load
-from orderwright.plans.load import customers_table, order_items_table, orders_table
+from orderwright.plans.load import customers_table, order_items_table, orders_table, table_columns
+from orderwright.schema import ORDER_ITEMS, ORDERS
+
+
+def _all_orders(load) -> DataFrame:
+    """Typed orders before the orphan drop, for jobs whose join with the loaded
+    customers keeps exactly the loaded orders."""
+    return table_columns(load.coerced_orders, ORDERS)
 
 
 def daily_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -22,7 +34,7 @@ def daily_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The ten customers with the highest lifetime spend (ties by id)."""
     load = planned_load(spark, feed_dir)
-    return V.top_customers(customers_table(load), orders_table(load))
+    return V.top_customers(customers_table(load), _all_orders(load))
 
 
 def top_skus(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -64,7 +76,7 @@ def customer_order_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per loaded customer: orders, spend, first and last order (customers without
     orders included)."""
     load = planned_load(spark, feed_dir)
-    return A.customer_order_summary(customers_table(load), orders_table(load))
+    return A.customer_order_summary(customers_table(load), _all_orders(load))
 
 
 def category_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -75,31 +87,31 @@ def category_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
 def country_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per customer country: customers with orders, orders and revenue."""
     load = planned_load(spark, feed_dir)
-    return A.country_revenue(customers_table(load), orders_table(load))
+    return A.country_revenue(customers_table(load), _all_orders(load))
 
 
 def signup_cohort_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Revenue by customer signup month and order month."""
     load = planned_load(spark, feed_dir)
-    return A.signup_cohort_revenue(customers_table(load), orders_table(load))
+    return A.signup_cohort_revenue(customers_table(load), _all_orders(load))
 
 
 def sku_daily_units(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per UTC order day and SKU: lines, units and revenue."""
     load = planned_load(spark, feed_dir)
-    return A.sku_daily_units(order_items_table(load), orders_table(load))
+    return A.sku_daily_units(table_columns(load.priced_items, ORDER_ITEMS), orders_table(load))
 
 
 def order_line_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded orders whose stated total differs from the sum of their loaded lines."""
     load = planned_load(spark, feed_dir)
-    return A.order_line_reconciliation(orders_table(load), order_items_table(load))
+    return A.order_line_reconciliation(orders_table(load), table_columns(load.priced_items, ORDER_ITEMS))
 
 
 def orders_without_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded orders that have no loaded line."""
     load = planned_load(spark, feed_dir)
-    return A.orders_without_items(orders_table(load), order_items_table(load))
+    return A.orders_without_items(orders_table(load), load.priced_items)
 
 
 def late_order_arrivals(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -225,7 +237,7 @@ def line_arrival_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per UTC order day: loaded lines, lines that landed before their order, and the
     largest landing gaps between a line and its order in either direction."""
     load = planned_load(spark, feed_dir)
-    return A.line_arrival_gaps(load.orders, load.order_items)
+    return A.line_arrival_gaps(load.orders, load.priced_items)
 
 
 LINE_ARRIVAL_GAPS_SQL = query(

@@ -60,15 +60,33 @@ class Load:
     def customers(self) -> DataFrame:
         return clean_customers(stage_customers(self._feeds[0]))
 
+    @cached_property
+    def coerced_orders(self) -> DataFrame:
+        """Every landed order, typed and with coerced statuses, before the orphan drop.
+
+        A query that joins orders to the loaded customers anyway (after a
+        per-customer aggregation) can start from these: that join keeps exactly the
+        orders of loaded customers."""
+        return stage_orders(self._feeds[1]).withColumn("status", normalize_status("status"))
+
     @cached_property
     def orders(self) -> DataFrame:
-        return clean_orders(stage_orders(self._feeds[1]), self.customers)
+        return keep_referenced(self.coerced_orders, self.customers, "customer_id")
 
     @cached_property
-    def order_items(self) -> DataFrame:
+    def priced_items(self) -> DataFrame:
+        """Every landed line, typed and with absolute prices, before the orphan drop.
+
+        A query that joins lines to the loaded orders anyway (inner or anti) can
+        start from these: the join itself keeps exactly the lines of loaded orders,
+        so the separate semi-join, and its shuffle of every line, is not needed."""
         if self._feeds[2] is None:
             raise ValueError("this load was planned without the item feed")
-        return clean_order_items(stage_order_items(self._feeds[2]), self.orders)
+        return stage_order_items(self._feeds[2]).withColumn("unit_price", absolute("unit_price"))
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        return keep_referenced(self.priced_items, self.orders, "order_id")
 
     def frame(self, table: str) -> DataFrame:
         return getattr(self, table)
