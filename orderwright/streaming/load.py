@@ -30,6 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from orderwright.functions import clean_email, normalize_status, utc_date
 from orderwright.operators import views as V
@@ -63,6 +64,47 @@ def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.withColumn("_latest", F.row_number().over(window)).where("_latest = 1").drop("_latest")
 
 
+def first_customer_records(feed: DataFrame) -> DataFrame:
+    """Per cleaned e-mail, the record that comes first in file order (a streaming
+    aggregation when ``feed`` is a stream)."""
+    customers = stage_customers(feed).withColumn("email", clean_email("email"))
+    return customers.groupBy("email").agg(F.min(F.struct(*CUSTOMER_RECORD)).alias("first")).select("first.*")
+
+
+def landed_orders(feed: DataFrame) -> DataFrame:
+    """Typed orders with coerced statuses and their lineage."""
+    orders = stage_orders(feed).withColumn("status", normalize_status("status"))
+    return orders.select(*ORDERS.columns, "src_file", "src_line", "landed_at")
+
+
+def landed_items(feed: DataFrame) -> DataFrame:
+    """Typed lines with absolute prices and their lineage."""
+    items = stage_order_items(feed).withColumn("unit_price", F.abs("unit_price"))
+    return items.select(*ORDER_ITEMS.columns, "src_file", "src_line", "landed_at")
+
+
+def daily_partials(feed: DataFrame) -> DataFrame:
+    """Order count and exact revenue per (UTC day, customer)."""
+    return stage_orders(feed).groupBy(utc_date("order_ts").alias("date"), "customer_id").agg(
+        F.count(F.lit(1)).alias("orders_count"), F.sum("total_amount").alias("total_revenue")
+    )
+
+
+# Sink name -> (feed it reads, output mode), and the transformation it runs.
+STREAMS = {
+    "customers": ("cust_feed", "update"),
+    "orders": ("order_feed", "append"),
+    "order_items": ("item_feed", "append"),
+    "daily": ("order_feed", "update"),
+}
+SINKS = {
+    "customers": first_customer_records,
+    "orders": landed_orders,
+    "order_items": landed_items,
+    "daily": daily_partials,
+}
+
+
 class StreamingLoad:
     """The streaming load of three landing folders, with its state under ``root``."""
 
@@ -89,26 +131,9 @@ class StreamingLoad:
     def start(self, trigger_once: bool = True, max_files: int | None = None) -> list[StreamingQuery]:
         """Start the four streams. With ``trigger_once`` they process what has landed
         (``max_files`` files per micro-batch) and stop."""
-        customers = stage_customers(self._source("cust_feed", max_files)).withColumn("email", clean_email("email"))
-        first = customers.groupBy("email").agg(
-            F.min(F.struct(*CUSTOMER_RECORD)).alias("first")
-        ).select("first.*")
-
-        orders = stage_orders(self._source("order_feed", max_files)).withColumn("status", normalize_status("status"))
-        landed_orders = orders.select(*ORDERS.columns, "src_file", "src_line", "landed_at")
-
-        items = stage_order_items(self._source("item_feed", max_files)).withColumn("unit_price", F.abs("unit_price"))
-        landed_items = items.select(*ORDER_ITEMS.columns, "src_file", "src_line", "landed_at")
-
-        daily_orders = stage_orders(self._source("order_feed", max_files))
-        partials = daily_orders.groupBy(utc_date("order_ts").alias("date"), "customer_id").agg(
-            F.count(F.lit(1)).alias("orders_count"), F.sum("total_amount").alias("total_revenue")
-        )
         return [
-            self._start(first, "customers", "update", trigger_once),
-            self._start(landed_orders, "orders", "append", trigger_once),
-            self._start(landed_items, "order_items", "append", trigger_once),
-            self._start(partials, "daily", "update", trigger_once),
+            self._start(SINKS[name](self._source(feed, max_files)), name, mode, trigger_once)
+            for name, (feed, mode) in STREAMS.items()
         ]
 
     def run(self, max_files: int | None = None, timeout_s: float | None = None) -> None:
@@ -119,7 +144,13 @@ class StreamingLoad:
                 raise query.exception()
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        """A sink's change log; before its first micro-batch, an empty one."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            feed = STREAMS[name][0]
+            empty = self.spark.createDataFrame([], FEED_SCHEMAS[feed])
+            return SINKS[name](empty).withColumn("batch_id", F.lit(0).cast("int")).limit(0)
 
     def customers(self) -> DataFrame:
         """Current customers: per e-mail the record first in file order."""

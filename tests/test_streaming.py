@@ -82,3 +82,12 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     # All NULL e-mails are one group: the record of customer 8 (file a) comes first.
     assert {r.customer_id for r in load.customers().collect()} == {4, 7, 8}
     assert {r.order_id for r in load.orders().collect()} == {102, 103, 105}
+
+
+def test_tables_are_empty_before_anything_lands(spark, tmp_path):
+    landing = LandingFolders(*(str(tmp_path / f) for f in ("cust", "orders", "items")))
+    load = StreamingLoad(spark, landing, str(tmp_path / "state"))
+    assert load.customers().count() == 0
+    assert load.orders().count() == 0
+    assert load.daily_metrics().count() == 0
+    assert load.order_items().columns == ["order_id", "line_no", "sku", "quantity", "unit_price", "category"]
