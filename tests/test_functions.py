@@ -1,4 +1,6 @@
-"""Cleaning rules on small hand-built values, including the awkward ones."""
+"""Cleaning rules on small hand-built values, including the awkward ones.
+
+Every e-mail, date, amount and status below is made up for the tests."""
 
 from __future__ import annotations
 
