@@ -24,8 +24,13 @@ def unreferenced(
     """Child rows whose key matches no parent key.
 
     With ``include_null`` a row with a NULL key part counts as unmatched (an orphan
-    without a reference); otherwise such rows are ignored."""
+    without a reference); otherwise such rows are ignored. Rows with a NULL key can
+    never match, so they bypass the anti-join: were a third of all rows without a
+    key, they would otherwise all hash into one shuffle partition."""
     on = [on] if isinstance(on, str) else list(on)
-    if not include_null:
-        child = child.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in on)))
-    return child.join(parent.select(*on), on=on, how="left_anti")
+    has_null = F.expr(" OR ".join(f"`{c}` IS NULL" for c in on))
+    keyed = child.where(~has_null)
+    orphans = keyed.join(parent.select(*on), on=on, how="left_anti").select(*child.columns)
+    if include_null:
+        return orphans.unionByName(child.where(has_null))
+    return orphans

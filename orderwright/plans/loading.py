@@ -121,8 +121,12 @@ def _orphans(staged: DataFrame, ref: str, kept: DataFrame, known: DataFrame,
              reasons: tuple[str, str, str], table: str) -> DataFrame:
     no_ref, unknown, dropped = reasons
     per_record = staged.groupBy(*RECORD_KEY, ref).agg(F.count(F.lit(1)).alias("copies"))
-    not_kept = per_record.join(kept, ref, "left_anti")
-    flagged = not_kept.join(known.withColumn("_known", F.lit(True)), ref, "left")
+    # Records without a reference skip both joins (they would all share one key).
+    keyed = per_record.where(F.col(ref).isNotNull())
+    not_kept = keyed.join(kept, ref, "left_anti")
+    flagged = not_kept.join(known.withColumn("_known", F.lit(True)), ref, "left").unionByName(
+        per_record.where(F.col(ref).isNull()).withColumn("_known", F.lit(None).cast("boolean"))
+    )
     return flagged.select(
         F.lit(table).alias("table_name"),
         *RECORD_KEY,
