@@ -177,6 +177,13 @@ class StreamingLoad:
             V.exact_mean(F.col("total_revenue"), F.col("orders_count")).alias("average_order_value"),
         )
 
+    def publish(self, warehouse) -> None:
+        """Write the current customers, orders and order_items into the tables of a
+        ``Warehouse`` (overwrite), parents first; rerunning gives the same tables."""
+        for table, current in (("customers", self.customers), ("orders", self.orders),
+                               ("order_items", self.order_items)):
+            warehouse.write(current(), table, "overwrite")
+
     def invalid_order_items(self) -> DataFrame:
         """Invalid lines among the current order lines."""
         return V.dq_invalid_order_items(self.order_items())

@@ -79,6 +79,14 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     ]
     for streamed, expected in pairs:
         assert differences(spark_rows(streamed), spark_rows(expected)) == ""
+    from orderwright.plans.warehouse import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load.publish(warehouse)
+    load.publish(warehouse)
+    for table, expected in (("customers", customers_table(batch)), ("orders", orders_table(batch)),
+                            ("order_items", order_items_table(batch))):
+        assert differences(spark_rows(warehouse.table(table)), spark_rows(expected)) == "", table
     # All NULL e-mails are one group: the record of customer 8 (file a) comes first.
     assert {r.customer_id for r in load.customers().collect()} == {4, 7, 8}
     assert {r.order_id for r in load.orders().collect()} == {102, 103, 105}
