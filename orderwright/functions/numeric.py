@@ -8,7 +8,6 @@ from orderwright.functions.sqltext import column, ident, literal_list, raw_patte
 from orderwright.functions.text import strip_whitespace_sql
 
 MONEY_TYPE = "decimal(12,2)"
-MONEY_LIMIT = 10**10  # a DECIMAL(12,2) holds magnitudes below 10^10
 
 # Plain decimal text: optional sign, digits, optional point and digits, surrounding
 # whitespace allowed. Group 1 keeps the sign, the integer digits and at most three

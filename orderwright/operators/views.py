@@ -36,7 +36,7 @@ def exact_mean(total: Column, count: Column) -> Column:
     return F.round(total / count.cast("decimal(20,0)"), 2).cast(MONEY_SUM)
 
 
-def line_revenue(items: DataFrame | None = None) -> Column:
+def line_revenue() -> Column:
     """Revenue of an order line: unit price times quantity, exact."""
     return F.col("unit_price") * F.col("quantity")
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderwright.functions import absolute, clean_email, normalize_status
 from orderwright.operators.conform import stage_customers, stage_order_items, stage_orders

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwright.operators import views as V
 from orderwright.plans.feeds_sql import query
 from orderwright.plans.warehouse import Warehouse, load_into, new_warehouse
 
@@ -128,11 +127,6 @@ def report_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return report_summary_of(warehouse.table("orders"), warehouse.table("order_items"), views)
 
 
-def all_view_frames(customers: DataFrame, orders: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """The seven views over three DataFrames, keyed by SQL name."""
-    return V.all_views(customers, orders, items)
-
-
 # Reference SQL (DuckDB) of the summary, used by the tests.
 
 REPORT_SUMMARY_SQL = query(
