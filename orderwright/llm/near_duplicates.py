@@ -32,6 +32,8 @@ REGISTERS, BAND = 80, 4
 BASE, RATE, TOP = 1.001, 20.0, 2**16 - 1
 #: Members of a bucket that one task compares at once; larger buckets are split in blocks.
 BLOCK = 2048
+#: Slots of the filter that finds the candidates' texts: at most 16 MB when all are in use.
+SLOTS = 1 << 20
 
 _HASHES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -165,7 +167,7 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
         bands.join(buckets, "bucket").withColumn("block", F.expr(f"pmod(xxhash64(doc_id), ceil(members / {BLOCK}))")), "buckets"
     )
     pairs = _linear_pairs(members, percent)
-    needed = written(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    needed = written(_texts_of_candidates(texts, members), "candidates")
     links = written(_confirmed(pairs, classes, needed, shingle, percent), "confirmed")
     parts = written(connected_components(links), "components")
     more = _links_between(members, parts, needed, shingle, percent)
@@ -173,6 +175,17 @@ def find_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -
     return _labelled(sketched, classes, parts, joined)
 
 
+def _texts_of_candidates(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The texts of all members and perhaps some more, without shuffling any text.
+
+    Documents are kept by a slot of their id's hash. There are at most SLOTS slots, so the
+    list of those in use is always small enough to broadcast.
+    """
+    slot = F.expr(f"pmod(xxhash64(doc_id), {SLOTS})")
+    used = members.select(slot.alias("slot")).distinct()
+    return texts.withColumn("slot", slot).join(F.broadcast(used), "slot", "left_semi").drop("slot")
+
+
 def _linear_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each member with its bucket's smallest one and with the next smaller of its block."""
     star = members.select(F.col("least.doc_id").alias("a"), F.col("least.n").alias("n_a"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
