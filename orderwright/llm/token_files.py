@@ -165,9 +165,10 @@ def _digests(batches):
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards of a corpus with ``base``, the number of tokens in all earlier parts."""
     shards = spark.read.parquet(path)
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"), F.min(F.element_at("doc_ids", 1)).alias("first_doc"))
+    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row per writing task
-    return shards.join(parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base")), "part")
+    bases = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("base"))
+    return shards.join(F.broadcast(bases), "part")
 
 
 def token_digests(spark: SparkSession, path: str) -> DataFrame:
