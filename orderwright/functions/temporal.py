@@ -39,6 +39,8 @@ _SIGNUP_TIME = r"[T ](\d{1,2}):(\d{2})(?:(:\d{2})(?:(\.\d{1,6})\d*)?)?"
 SIGNUP_LAYOUTS = (
     (rf"\A{_YMD}\z", "$1-$3-$4Z"),
     (rf"\A{_MDY}\z", "$3-$1-$2Z"),
+    (rf"\A{_YMD}{_ZONE}\z", "$1-$3-$4$5"),
+    (rf"\A{_MDY}{_ZONE}\z", "$3-$1-$2$4"),
     (rf"\A{_YMD}{_SIGNUP_TIME}{_ZONE}\z", "$1-$3-$4T$5:$6$7$8$9"),
     (rf"\A{_YMD}{_SIGNUP_TIME}\z", "$1-$3-$4T$5:$6$7$8Z"),
     (rf"\A{_MDY}{_SIGNUP_TIME}{_ZONE}\z", "$3-$1-$2T$4:$5$6$7$8"),

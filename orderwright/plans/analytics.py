@@ -242,11 +242,11 @@ def line_arrival_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 LINE_ARRIVAL_GAPS_SQL = query(
     """SELECT date, lines, lines_before_order,
-          CASE WHEN late >= 0 THEN late // 1000000 ELSE -((-late) // 1000000) END AS max_line_after_seconds,
-          CASE WHEN early >= 0 THEN early // 1000000 ELSE -((-early) // 1000000) END AS max_line_before_seconds
+          late // 1000000 AS max_line_after_seconds,
+          early // 1000000 AS max_line_before_seconds
    FROM (SELECT CAST(o.order_ts AS DATE) AS date, count(*) AS lines,
                 count(*) FILTER (WHERE epoch_us(i.landed_at) < epoch_us(o.landed_at)) AS lines_before_order,
-                max(epoch_us(i.landed_at) - epoch_us(o.landed_at)) AS late,
-                max(epoch_us(o.landed_at) - epoch_us(i.landed_at)) AS early
+                max(epoch_us(i.landed_at) - epoch_us(o.landed_at)) FILTER (WHERE i.landed_at >= o.landed_at) AS late,
+                max(epoch_us(o.landed_at) - epoch_us(i.landed_at)) FILTER (WHERE i.landed_at < o.landed_at) AS early
          FROM ld_items i JOIN ld_orders o USING (order_id) GROUP BY 1)"""
 )

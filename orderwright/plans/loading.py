@@ -167,7 +167,8 @@ def duplicate_customer_map(spark: SparkSession, feed_dir: str) -> DataFrame:
         .select(F.col("customer_id").alias("dropped_customer_id"), "email")
         .distinct()
     )
-    mapped = lost.join(kept, "email")
+    # Two ids can share several e-mails; the smallest one stands for the pair.
+    mapped = lost.join(kept, "email").groupBy("dropped_customer_id", "kept_customer_id").agg(F.min("email").alias("email"))
     order_ids = (
         stage_orders(read_order_feed(spark, feed_dir))
         .select(F.col("customer_id").alias("dropped_customer_id"), "order_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +36,8 @@ def build_local_session(app_name: str = "orderwright", cores: str = "*", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and their default warehouse there. When the
-    setting is absent and the session is local (development, tests), a fresh local
-    folder is made and set; on a cluster an absent setting is an error, because a
-    machine-local folder is not visible to every executor.
+    Jobs write intermediate tables and their default warehouse there. A folder given
+    to ``SparkContext.setCheckpointDir`` serves as well. Without either, this raises.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -49,10 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="orderwright-")
-        spark.sparkContext.setCheckpointDir(folder)
-        return folder
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
 
 

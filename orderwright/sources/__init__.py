@@ -6,7 +6,6 @@ from orderwright.sources.feeds import (
     read_feed,
     read_item_feed,
     read_order_feed,
-    spread,
 )
 from orderwright.sources.files import read_landing_csv, read_landing_jsonl, with_record_numbers
 
@@ -18,6 +17,5 @@ __all__ = [
     "read_landing_csv",
     "read_landing_jsonl",
     "read_order_feed",
-    "spread",
     "with_record_numbers",
 ]

@@ -136,10 +136,10 @@ class StreamingLoad:
             for name, (feed, mode) in STREAMS.items()
         ]
 
-    def run(self, max_files: int | None = None, timeout_s: float | None = None) -> None:
+    def run(self, max_files: int | None = None) -> None:
         """Process everything landed so far, then return."""
         for query in self.start(trigger_once=True, max_files=max_files):
-            query.awaitTermination(timeout_s)
+            query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
 
