@@ -41,8 +41,8 @@ def signatures(text: str, common_words: list[str] = COMMON_WORDS) -> str:
     """
     words = rf"concat(regexp_replace(lower({text}), '[^\\p{{L}}\\p{{N}}]+', ' '), ' ')"
     anchors = "|".join(dict.fromkeys(common_words))
-    # Anchors turn into a mark on the content word after them.
-    marked = f"regexp_replace(ltrim({words}), '(?<![^ ])(?:(?:{anchors}) )+', '#')"
+    # Each common word turns into a mark on the content word after it.
+    marked = f"regexp_replace(ltrim({words}), '(?<![^ ])(?:{anchors}) ', '#')"
     content = f"split(concat('#', {marked}), ' ')"
     chain = ", ".join(f"ltrim('#', coalesce(get(w, i + {k}), ''))" for k in range(CHAIN))
     signed = f"transform(w, (x, i) -> if(startswith(x, '#') and ltrim('#', x) <> '', hash({chain}), null))"
