@@ -28,7 +28,7 @@ PREFIXES = (4, 5)
 #: Most confirmed and most unlabelled documents that the classifier is fitted on.
 SAMPLE = 10_000
 #: Least evidence (likelihood-ratio statistic) that toxic documents hold a feature more often.
-EVIDENCE = 20.0
+EVIDENCE = 14.0
 
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
@@ -99,7 +99,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     is_toxic = np.arange(len(docs)) < len(toxic)
     weights, bias = np.zeros(len(used) + 1), np.log(prior / (1 - prior))
     weights[-1] = bias
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    mean, square, average = (np.zeros_like(weights) for _ in range(3))
     for step in range(1, steps + 1):
         margin = np.bincount(row, weights[column], len(docs)) + weights[-1]
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
@@ -113,9 +113,11 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        if step > steps // 2:  # steps back and forth around a risk of zero cancel out
+            average += weights / (steps - steps // 2)
     full = np.zeros(FEATURES)
-    full[used] = weights[:-1]
-    return Classifier(full, float(weights[-1]))
+    full[used] = average[:-1]
+    return Classifier(full, float(average[-1]))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Classifier:
