@@ -84,8 +84,8 @@ def _stream_runs(min_documents: int, keep_first: bool):
                 if held:
                     if first_run:
                         yield _undecided(held)
-                    elif held.documents >= min_documents and not keep_first:
-                        yield _dropped(*held.rows)
+                    elif held.documents >= min_documents:
+                        yield _dropped(*(held.release() if keep_first else held.rows))
                     first_run = False
                 elif last > 0:  # the partition's first run begins and ends in this batch
                     yield _undecided(_Run(*part(0), documents[0]))

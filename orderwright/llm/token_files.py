@@ -14,7 +14,6 @@ part; a part is what one task wrote.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 

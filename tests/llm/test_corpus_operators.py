@@ -113,6 +113,16 @@ def test_runs_that_span_partitions_and_batches():
         assert sum(r["documents"] for r in found) == 25
 
 
+def test_first_of_a_run_stays_across_batches():
+    """Key 2 lies between others and goes on from batch to batch."""
+    rows = [(1, 0), *((2, d) for d in range(25)), (3, 0)]
+    for size in (4, 13, 27):
+        parts = [rows[i : i + size] for i in range(0, len(rows), size)]
+        batches = [pa.RecordBatch.from_arrays([pa.array([h for h, _ in p]), pa.array([d for _, d in p]), pa.array([0] * len(p), pa.int32())], ["hash", "doc_id", "position"]) for p in parts]
+        found = [r for b in line_dedup._stream_runs(10, True)(batches) for r in b.to_pylist() if r["settled"]]
+        assert sorted(r["doc_id"] for r in found) == list(range(1, 25))
+
+
 def test_dropping_lines_keeps_columns(docs, no_docs):
     assert line_dedup.without_repeated_lines(docs).columns == docs.columns
     assert line_dedup.without_repeated_lines(no_docs).count() == 0
