@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwright.llm.tables import read_documents, texts_of
+from orderwright.llm.tables import read_documents, texts_of, written
 from orderwright.llm.words import ALPHANUMERIC, LOWER, slices, span_hashes, word_spans
 
 FEATURES = 1 << 20
@@ -30,6 +30,8 @@ SAMPLE = 10_000
 #: Least evidence (likelihood-ratio statistic) that toxic documents hold a feature more often.
 EVIDENCE = 14.0
 
+_SAMPLED = ["toxic", "sampled", "features"]
+
 HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
 
 
@@ -56,46 +58,57 @@ def features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
         yield row, len(first) - 1, np.concatenate(owners), (np.concatenate(found) >> np.uint64(20)).astype(np.int64) & (FEATURES - 1)
 
 
-def _collect_features(batches):
+def _distinct_features(batches):
     for batch in batches:
         for row, n, owner, feature in features(batch["text"]):
             pairs = np.unique(owner * FEATURES + feature)
-            cuts = np.searchsorted(pairs, np.arange(n + 1) * FEATURES)
-            lists = [(pairs[cuts[i] : cuts[i + 1]] % FEATURES).astype(np.int32) for i in range(n)]
-            yield pa.RecordBatch.from_arrays([batch["toxic"].slice(row, n), pa.array(lists, pa.list_(pa.int32()))], ["toxic", "features"])
+            cuts = np.searchsorted(pairs, np.arange(n + 1) * FEATURES).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array((pairs % FEATURES).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch["toxic"].slice(row, n), batch["sampled"].slice(row, n), lists], _SAMPLED)
 
 
-def _all(docs: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *docs]).astype(np.int64)
+def _only(telling: np.ndarray):
+    """Leaves out all features but the ``telling`` ones."""
+
+    def run(batches):
+        for batch in batches:
+            feature = batch["features"].flatten().to_numpy()
+            owner = np.repeat(np.arange(batch.num_rows), batch["features"].value_lengths().to_numpy())
+            kept = np.isin(feature, telling)
+            ends = np.cumsum(np.bincount(owner[kept], minlength=batch.num_rows))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(feature[kept]))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], batch["sampled"], lists], _SAMPLED)
 
+    return run
 
-def _evidence(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
-    """Twice the log-likelihood gained by giving each feature its own share among toxic
-    documents; 0 where that share is not the larger one."""
-    held = [np.bincount(_all(docs), minlength=FEATURES) for docs in (toxic, unlabelled)]
-    sizes = len(toxic), len(unlabelled)
-    common = sum(held) / sum(sizes)
-    gain = np.zeros(FEATURES)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for n, size in zip(held, sizes):
-            gain += np.nan_to_num(n * np.log(n / size / common)) + np.nan_to_num((size - n) * np.log((1 - n / size) / (1 - common)))
-    return np.where(held[0] / sizes[0] > common, 2 * gain, 0)
+
+def telling_features(sample: DataFrame, n_toxic: int, n_sampled: int) -> DataFrame:
+    """The features that toxic documents hold more often than sampled ones, by clear evidence.
+
+    Evidence is twice the log-likelihood gained by giving a feature its own share in either
+    group instead of a common one.
+    """
+    counts = sample.select("toxic", "sampled", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count_if("toxic").alias("t"), F.count_if("sampled").alias("s"))
+    common = f"((t + s) / {n_toxic + n_sampled}D)"
+    gain = lambda n, size: f"{n} * ln(greatest({n}, 1) / {size}D / {common}) + ({size} - {n}) * ln(greatest({size} - {n}, 1) / {size}D / (1 - {common}))"
+    more_often = f"t * {n_sampled}L > s * {n_toxic}L"
+    return counts.where(f"case when {more_often} then 2 * ({gain('t', n_toxic)} + {gain('s', n_sampled)}) > {EVIDENCE} else false end").select("feature")
+
+
+def _all(docs: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *docs]).astype(np.int64)
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> Classifier:
     """Minimises the non-negative risk of a logistic model by gradient steps.
 
-    Each document is an array of distinct features. ``prior`` is the share of toxic
+    Each document is an array of distinct telling features. ``prior`` is the share of toxic
     documents among the unlabelled ones.
     """
-    used = np.flatnonzero(_evidence(toxic, unlabelled) > EVIDENCE)
-    number = np.full(FEATURES, -1)
-    number[used] = np.arange(len(used))
-
     docs = [*toxic, *unlabelled]
-    column = number[_all(docs)]
-    row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])[column >= 0]
-    column = column[column >= 0]
+    used, column = np.unique(_all(docs), return_inverse=True)
+    row = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     is_toxic = np.arange(len(docs)) < len(toxic)
     weights, bias = np.zeros(len(used) + 1), np.log(prior / (1 - prior))
     weights[-1] = bias
@@ -124,28 +137,29 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Fits a classifier on confirmed toxic documents and a sample of all documents.
 
     ``labels`` has doc_id and toxic (1 or 0); its share of toxic rows is the prior. Both
-    samples are bounded by SAMPLE and picked by a hash of doc_id. Without a toxic
-    document, every score is the prior, or 0 without labels.
+    samples are bounded by SAMPLE and picked by a hash of doc_id. Features are counted and
+    chosen by Spark, so only the telling ones of each sampled document reach the driver.
+    Without a toxic document, every score is the prior, or 0 without labels.
     """
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     prior = min(max(prior, 1e-6), 0.5)
     confirmed = labels.where("toxic = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     confirmed = confirmed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).withColumn("toxic", F.lit(True))
     share = min(1.0, SAMPLE / max(docs.count(), 1))
-    sample = (
+    sample = written(
         texts_of(docs)
         .join(F.broadcast(confirmed), "doc_id", "left")
-        .where(f"toxic or pmod(xxhash64(doc_id, 1), 1000000) < {share * 1e6}")
-        .select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text")
-        .mapInArrow(_collect_features, "toxic boolean, features array<int>")
-        .toPandas()
+        .selectExpr("coalesce(toxic, false) as toxic", f"pmod(xxhash64(doc_id, 1), 1000000) < {share * 1e6} as sampled", "text")
+        .where("toxic or sampled")
+        .mapInArrow(_distinct_features, "toxic boolean, sampled boolean, features array<int>"),
+        "toxicity-sample",
     )
-    toxic = sample.features[sample.toxic].tolist()
-    # Confirmed documents are unlabelled ones too, as often as a sample of all would hold them.
-    unlabelled = sample.features[~sample.toxic].tolist() + toxic[: int(len(toxic) * share)]
-    if not toxic or not unlabelled:
+    n_toxic, n_sampled = sample.agg(F.count_if("toxic"), F.count_if("sampled")).first()
+    if not n_toxic or not n_sampled:
         return Classifier(np.zeros(FEATURES), float(np.log(prior / (1 - prior))))
-    return fit(toxic, unlabelled, prior)
+    telling = telling_features(sample, n_toxic, n_sampled).toPandas().feature.to_numpy(np.int32)
+    told = sample.mapInArrow(_only(telling), sample.schema).toPandas()
+    return fit(told.features[told.toxic].tolist(), told.features[told.sampled].tolist(), prior)
 
 
 def _score(classifier: Classifier):
