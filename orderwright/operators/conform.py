@@ -19,17 +19,18 @@ from orderwright.functions.numeric import to_boolean_sql, to_int_id_sql, to_int_
 from orderwright.functions.sqltext import literal_list
 from orderwright.functions.temporal import to_utc_date_sql, to_utc_timestamp_mixed_sql
 from orderwright.functions.text import MISSING_TOKENS, missing_to_null_sql
-from orderwright.schema import CSV_TEXT_COLUMNS, LANDING_COLUMNS, RECORD_KEY
+from orderwright.schema import CSV_TEXT_COLUMNS, LANDING_COLUMNS, RECORD_KEY, TABLES
 
 
 def _landing() -> list[str]:
     return [f"`{c}`" for c in LANDING_COLUMNS]
 
 
-def stage_customers(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+def stage_customers(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep: Iterable[str] = ()) -> DataFrame:
     """Typed customer rows: ``customer_id`` INT, ``signup_date`` DATE (UTC),
     ``is_active`` BOOLEAN; ``email``, ``full_name``, ``country_code`` as delivered
-    text. When the feed has no ``is_active`` column every row is active."""
+    text. When the feed has no ``is_active`` column every row is active. ``keep`` lists
+    further SQL expressions over the feed to carry along, here and in the other stages."""
     tokens = tuple(tokens)
     text = {c: missing_to_null_sql(f"`{c}`", tokens) for c in CSV_TEXT_COLUMNS["cust_feed"] if c in feed.columns}
     has_flag = "is_active" in feed.columns
@@ -44,10 +45,11 @@ def stage_customers(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) ->
         "customer_id AS raw_customer_id",
         f"{text['signup_date']} AS raw_signup_date",
         f"{text['is_active'] if has_flag else 'CAST(NULL AS STRING)'} AS raw_is_active",
+        *keep,
     )
 
 
-def stage_orders(feed: DataFrame) -> DataFrame:
+def stage_orders(feed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Typed order rows: ``customer_id`` INT, ``order_ts`` UTC TIMESTAMP,
     ``total_amount`` DECIMAL(12,2); ``status`` and ``currency`` as delivered."""
     return feed.selectExpr(
@@ -61,10 +63,11 @@ def stage_orders(feed: DataFrame) -> DataFrame:
         "customer_id AS raw_customer_id",
         "order_ts AS raw_order_ts",
         "total_amount AS raw_total_amount",
+        *keep,
     )
 
 
-def stage_order_items(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -> DataFrame:
+def stage_order_items(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS, keep: Iterable[str] = ()) -> DataFrame:
     """Typed item rows: ``quantity`` INT from integer text, ``unit_price``
     DECIMAL(12,2) with its sign; ``sku`` and ``category`` as delivered text."""
     tokens = tuple(tokens)
@@ -79,6 +82,7 @@ def stage_order_items(feed: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -
         *_landing(),
         f"{text['quantity']} AS raw_quantity",
         f"{text['unit_price']} AS raw_unit_price",
+        *keep,
     )
 
 
@@ -112,8 +116,9 @@ def any_violation_sql(table: str) -> str:
 
 
 def failed_columns_sql(table: str) -> str:
-    """SQL of the array of column names whose delivered value cannot be stored."""
-    parts = ", ".join(f"CASE WHEN {failed} THEN '{name}' END" for name, failed, _ in violation_cells(table))
+    """SQL of the array of column names whose delivered value cannot be stored, in table order."""
+    cells = sorted(violation_cells(table), key=lambda cell: TABLES[table].columns.index(cell[0]))
+    parts = ", ".join(f"CASE WHEN {failed} THEN '{name}' END" for name, failed, _ in cells)
     return f"array_compact(array({parts}))"
 
 

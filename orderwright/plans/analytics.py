@@ -102,6 +102,11 @@ def sku_daily_units(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.sku_daily_units(table_columns(load.priced_items, ORDER_ITEMS), orders_table(load))
 
 
+def skus_bought_together(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many loaded orders hold both of two SKUs, to plan bundles and recommendations."""
+    return A.skus_bought_together(order_items_table(planned_load(spark, feed_dir)))
+
+
 def order_line_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Loaded orders whose stated total differs from the sum of their loaded lines."""
     load = planned_load(spark, feed_dir)
@@ -250,3 +255,12 @@ LINE_ARRIVAL_GAPS_SQL = query(
                 max(epoch_us(o.landed_at) - epoch_us(i.landed_at)) FILTER (WHERE i.landed_at < o.landed_at) AS early
          FROM ld_items i JOIN ld_orders o USING (order_id) GROUP BY 1)"""
 )
+
+SKUS_BOUGHT_TOGETHER_SQL = query(
+    """, bought AS (SELECT DISTINCT order_id, sku FROM ld_items WHERE sku IS NOT NULL),
+   n AS (SELECT sku, count(*) AS orders FROM bought GROUP BY sku)
+   SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders_together,
+          any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b
+   FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.sku < b.sku
+        JOIN n na ON na.sku = a.sku JOIN n nb ON nb.sku = b.sku GROUP BY a.sku, b.sku"""
+)

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.functions import clean_email
-from orderwright.operators.conform import stage_customers, stage_order_items, stage_orders
+from orderwright.operators.conform import (
+    any_violation_sql,
+    failed_columns_sql,
+    stage_customers,
+    stage_order_items,
+    stage_orders,
+)
 from orderwright.operators.dedup import distinct_records
 from orderwright.plans.feeds_sql import query
 from orderwright.plans.load import (
@@ -16,7 +22,7 @@ from orderwright.plans.load import (
     order_items_table,
     orders_table,
 )
-from orderwright.schema import RECORD_KEY
+from orderwright.schema import LANDING_COLUMNS, RECORD_KEY
 from orderwright.session import scratch_path
 from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 
@@ -153,6 +159,32 @@ def dropped_rows_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     return write_quarantine(table, scratch_path(spark, "quarantine"))
 
 
+def conversion_quarantine(cust: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Every landed record with a value that cannot be stored: the names of those columns
+    and all its values as delivered, so the record can be repaired and sent again."""
+
+    def failed(table: str, feed: DataFrame, stage) -> DataFrame:
+        delivered = ", ".join(f"CAST(`{c}` AS STRING)" for c in feed.columns if c not in LANDING_COLUMNS)
+        staged = stage(feed, keep=[f"array({delivered}) AS raw_values"]).where(any_violation_sql(table))
+        names = f"{failed_columns_sql(table)} AS failed_columns"
+        return staged.selectExpr(f"'{table}' AS table_name", *RECORD_KEY, names, "raw_values").distinct()
+
+    return (
+        failed("customers", cust, stage_customers)
+        .unionByName(failed("orders", orders, stage_orders))
+        .unionByName(failed("order_items", items, stage_order_items))
+    )
+
+
+def quarantine_conversion_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write every landed record with a value that cannot be stored to a quarantine table
+    under the shared folder, and return the stored table."""
+    table = conversion_quarantine(
+        read_cust_feed(spark, feed_dir), read_order_feed(spark, feed_dir), read_item_feed(spark, feed_dir)
+    )
+    return write_quarantine(table, scratch_path(spark, "conversion-quarantine"))
+
+
 def duplicate_customer_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Customer ids lost to e-mail deduplication, mapped to the id kept for the same
     e-mail, with the number of distinct orders each lost id takes with it."""
@@ -192,6 +224,7 @@ __all__ = [
     "load_orders",
     "planned_load",
     "quarantine",
+    "quarantine_conversion_rows",
 ]
 
 

@@ -6,6 +6,8 @@ nothing here is collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,26 +28,16 @@ SECTIONS = (
 
 def report_feed_of(views: dict[str, DataFrame]) -> DataFrame:
     """One row per view row: ``section_no``, ``section``, ``row_json`` (NULL fields
-    written as JSON null). A view without rows yields one row with NULL ``row_json``.
-
-    The marker rows come from an anti-join of the seven-row section list against the
-    (tiny) set of sections that have rows, so the large view rows are never shuffled."""
-    spark = next(iter(views.values())).sparkSession
-    rows = None
-    for no, _title, name in SECTIONS:
+    written as JSON null). A view without rows yields one row with NULL ``row_json``."""
+    parts = []
+    for no, title, name in SECTIONS:
         view = views[name]
+        head = [F.lit(no).cast("int").alias("section_no"), F.lit(title).alias("section")]
         body = F.to_json(F.struct(*[F.col(c) for c in view.columns]), {"ignoreNullFields": "false"})
-        part = view.select(F.lit(no).cast("int").alias("section_no"), body.alias("row_json"))
-        rows = part if rows is None else rows.unionByName(part)
-    sections = spark.createDataFrame(
-        [(no, title) for no, title, _ in SECTIONS], "section_no INT, section STRING"
-    )
-    present = rows.select("section_no").distinct()
-    markers = sections.join(present, "section_no", "left_anti").select(
-        "section_no", "section", F.lit(None).cast("string").alias("row_json")
-    )
-    titled = rows.join(F.broadcast(sections), "section_no").select("section_no", "section", "row_json")
-    return titled.unionByName(markers)
+        parts.append(view.select(*head, body.alias("row_json")))
+        empty = view.limit(1).agg(F.count(F.lit(1)).alias("n")).where("n = 0")
+        parts.append(empty.select(*head, F.lit(None).cast("string").alias("row_json")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def report_summary_of(

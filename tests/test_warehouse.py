@@ -6,7 +6,9 @@ import pytest
 from feedrows import cust_rows, item_rows, order_rows
 from pyspark.sql import functions as F
 
-from orderwright.plans.warehouse import LoadRejected, Warehouse, run_load
+from orderwright.operators.analytics import skus_bought_together
+from orderwright.plans.loading import conversion_quarantine
+from orderwright.plans.warehouse import LoadRejected, Warehouse, reset_report, run_load
 from orderwright.session import scratch_path
 
 # Made-up feed rows for the test.
@@ -114,3 +116,34 @@ def test_reset_empties_tables(spark):
     assert _counts(warehouse) == [0, 0, 0]
     assert warehouse.table("orders").schema["total_amount"].dataType.simpleString() == "decimal(12,2)"
     assert warehouse.table("orders").where(F.col("order_id").isNotNull()).count() == 0
+
+
+def test_reset_empties_the_tables_and_allows_the_same_load_again(spark):
+    warehouse = _warehouse(spark)
+    run_load(spark, *_feeds(spark), warehouse)
+    warehouse.create_views()
+    for before in (2, 0):
+        got = [tuple(r) for r in reset_report(warehouse).collect()]
+        assert got == [(t, before, 0) for t in ("customers", "orders", "order_items")]
+        assert not spark.catalog.tableExists("vw_daily_metrics")
+    run_load(spark, *_feeds(spark), warehouse, mode="append")
+    assert _counts(warehouse) == [2, 2, 2]
+
+
+def test_records_that_cannot_be_stored_keep_their_delivered_text(spark):
+    # Made-up rows with values that no stored type takes.
+    bad = (7, " n/a ", "A", "soon", "ZAF", "perhaps", "c/2.csv", 5)
+    customers, orders, items = _feeds(spark, customers=[*GOOD_CUSTOMERS, bad, bad],
+                                      items=[*GOOD_ITEMS, (10, 2, None, "2.5", " 1.00", "", "i/1.csv", 3)])
+    got = {r.table_name: r for r in conversion_quarantine(customers, orders, items).collect()}
+    assert sorted(got) == ["customers", "order_items"]
+    assert got["customers"].failed_columns == ["signup_date", "country_code", "is_active"]
+    assert got["customers"].raw_values == ["7", " n/a ", "A", "soon", "ZAF", "perhaps"]
+    assert got["order_items"].failed_columns == ["quantity"]
+    assert got["order_items"].raw_values == ["10", "2", None, "2.5", " 1.00", ""]
+
+
+def test_skus_bought_together_count_orders_once(spark):
+    rows = [(1, "b"), (1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "B"), (3, "a"), (3, None), (4, None)]
+    got = skus_bought_together(spark.createDataFrame(rows, "order_id long, sku string")).collect()
+    assert sorted(map(tuple, got)) == [("B", "a", 1, 1, 3), ("B", "b", 1, 1, 2), ("a", "b", 2, 3, 2)]
