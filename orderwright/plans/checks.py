@@ -3,6 +3,8 @@ before anything is dropped. The same checks guard the load (see ``warehouse``)."
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,45 +12,31 @@ from orderwright.functions import ORDER_STATUSES, STORED_STATUSES
 from orderwright.operators import views as V
 from orderwright.operators.constraints import (
     Rule,
+    count_rules,
     key_violations,
     null_violations,
     predicate_violations,
     reference_violations,
 )
-from orderwright.operators.conform import conversion_violations, stage_customers, stage_order_items, stage_orders
+from orderwright.operators.conform import failed_columns_sql, stage_customers, stage_order_items, stage_orders
 from orderwright.operators.dedup import distinct_records, exact_duplicates
 from orderwright.plans.feeds_sql import query
 from orderwright.schema import ORDER_ITEMS, ORDERS, RECORD_KEY
-from orderwright.session import scratch_path
 from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 
 
 class Staged:
     """The three feeds of ``feed_dir``, typed but with every landed row.
 
-    Each check plans only the columns it reads, so a check of keys never parses a
-    date. With ``written`` the typed rows are written once to Parquet under the
-    shared folder and read back instead, for suites whose checks all need the
-    expensive columns; on the feeds measured so far parsing per check was faster
-    than the extra write."""
+    Each check plans only the columns it reads, so a check of keys never parses a date."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str, written: bool = False):
+    def __init__(self, spark: SparkSession, feed_dir: str):
         self.cust_feed = read_cust_feed(spark, feed_dir)
         self.order_feed = read_order_feed(spark, feed_dir)
         self.item_feed = read_item_feed(spark, feed_dir)
         self.customers = stage_customers(self.cust_feed)
         self.orders = stage_orders(self.order_feed)
         self.order_items = stage_order_items(self.item_feed)
-        if written:
-            root = scratch_path(spark, "staged-feeds")
-            self.customers = _written(self.customers, f"{root}/customers")
-            self.orders = _written(self.orders, f"{root}/orders")
-            self.order_items = _written(self.order_items, f"{root}/order_items")
-
-
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
 
 def primary_key_violations(staged: Staged) -> DataFrame:
@@ -173,42 +161,46 @@ def feed_file_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def quality_counts(staged: Staged) -> DataFrame:
-    """One violation count per (check, table), zero counts included (14 rows)."""
-
-    def count(check: str, table: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "violations"
-        )
-
-    pk = primary_key_violations(staged)
-    nn = not_null_violations(staged)
-    fk = foreign_key_violations(staged)
-    pred = predicate_rule_violations(staged)
-    conv = {
-        "customers": conversion_violations(staged.customers, "customers"),
-        "orders": conversion_violations(staged.orders, "orders"),
-        "order_items": conversion_violations(staged.order_items, "order_items"),
+    """One violation count per (check, table), zero counts included (14 rows).
+
+    Keys, NULLs, predicates and conversions of a feed are counted in one pass over it.
+    Orphaned orders are those of unknown customers and those without a customer id."""
+    nulls = lambda columns: " + ".join(f"int(`{c}` IS NULL)" for c in columns)
+    failed = lambda table: f"size({failed_columns_sql(table)})"
+    statuses = ", ".join(f"'{s}'" for s in STORED_STATUSES)
+    order_rules = {
+        "not_null": nulls(c for c in ORDERS.required if c != "order_id"),
+        "predicates": f"status NOT IN ({statuses})",
+        "conversion": failed("orders"),
+        "orphaned_orders": "customer_id IS NULL",
     }
-    customer_records = distinct_records(staged.customers.select("customer_id", "email", *RECORD_KEY))
-    order_records = distinct_records(staged.orders.select("order_id", "customer_id", "order_ts", "status", *RECORD_KEY))
-    parts = [
-        count("primary_key", t, pk.where(F.col("table_name") == t)) for t in ("customers", "orders", "order_items")
+    rules = [
+        count_rules(staged.customers, ["customer_id"], "customers", {"predicates": "email <> lower(email)", "conversion": failed("customers")}, RECORD_KEY),
+        count_rules(staged.orders, ["order_id"], "orders", order_rules, RECORD_KEY),
+        count_rules(
+            staged.order_items, ["order_id", "line_no"], "order_items",
+            {"not_null": nulls(ORDER_ITEMS.required), "conversion": failed("order_items")}, RECORD_KEY,
+        ),
     ]
-    parts += [count("not_null", t, nn.where(F.col("table_name") == t)) for t in ("orders", "order_items")]
-    parts += [count("foreign_key", t, fk.where(F.col("table_name") == t)) for t in ("orders", "order_items")]
-    parts += [
-        count("predicates", "customers", pred.where(F.col("rule") == "email_lowercase")),
-        count("predicates", "orders", pred.where(F.col("rule") == "status_domain")),
-    ]
-    parts += [count("conversion", t, df) for t, df in conv.items()]
-    parts += [
-        count("duplicate_emails", "customers", V.dq_duplicate_customers(customer_records)),
-        count("orphaned_orders", "orders", V.dq_orphaned_orders(order_records, staged.customers)),
+    count = lambda df, table, *names: df.agg(F.count(F.lit(1)).alias("n")).select(
+        F.explode(F.array(*map(F.lit, names))).alias("rule"), F.lit(table).alias("table_name"), "n"
+    )
+    emails = distinct_records(staged.customers.select("customer_id", "email", *RECORD_KEY)).where("email IS NOT NULL")
+    repeated = emails.groupBy(F.lower("email")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    unknown_customer = reference_violations(staged.orders, staged.customers, "customer_id", "orders")
+    unknown_order = reference_violations(staged.order_items, staged.orders, "order_id", "order_items")
+    parts = [
+        *rules,
+        count(repeated, "customers", "duplicate_emails"),
+        count(unknown_customer, "orders", "foreign_key", "orphaned_orders"),
+        count(unknown_order, "order_items", "foreign_key"),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .where("rule <> 'rows'")
+        .groupBy(F.col("rule").alias("check_name"), "table_name")
+        .agg(F.sum("n").alias("violations"))
+    )
 
 
 def staged_quality_checks(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -342,8 +334,12 @@ def customer_resends(spark: SparkSession, feed_dir: str) -> DataFrame:
     records = distinct_records(
         staged.select("customer_id", clean_email("email").alias("email"), "full_name", "country_code", *RECORD_KEY)
     )
+    # Distinct counts multiply rows before the shuffle, so only re-sent ids get that far.
+    landed = staged.select("customer_id", *RECORD_KEY).distinct().groupBy("customer_id").count()
+    resent = landed.where("count > 1").select(F.col("customer_id").alias("resent_id"))
     return (
-        records.groupBy("customer_id")
+        records.join(resent, F.col("customer_id").eqNullSafe(F.col("resent_id")), "left_semi")
+        .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_distinct("email").alias("distinct_emails"),
@@ -352,7 +348,6 @@ def customer_resends(spark: SparkSession, feed_dir: str) -> DataFrame:
             F.min("src_file").alias("first_file"),
             F.max("src_file").alias("last_file"),
         )
-        .where(F.col("records") > 1)
     )
 
 

@@ -14,6 +14,7 @@ from orderwright.operators.conform import (
     stage_orders,
 )
 from orderwright.operators.dedup import distinct_records
+from orderwright.operators.orphans import keep_referenced
 from orderwright.plans.feeds_sql import query
 from orderwright.plans.load import (
     Load,
@@ -52,6 +53,20 @@ def load_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     return order_items_table(planned_load(spark, feed_dir))
 
 
+def surviving_keys(load: Load) -> tuple[DataFrame, DataFrame]:
+    """The loaded customers (id and record) and the loaded orders' ids, each written once
+    to the shared folder, so that no later step deduplicates or joins the feeds again."""
+
+    def stored(df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_path(df.sparkSession, purpose)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    customers = stored(load.customers.select("customer_id", *RECORD_KEY), "surviving-customers")
+    orders = keep_referenced(load.coerced_orders, customers, "customer_id").select("order_id")
+    return customers, stored(orders, "surviving-orders")
+
+
 def load_drop_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per table: landed rows, rows dropped as duplicate customers, rows dropped as
     orphans, and rows loaded; landed = dropped_duplicate + dropped_orphan + loaded."""
@@ -59,6 +74,8 @@ def load_drop_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     orders = read_order_feed(spark, feed_dir)
     items = read_item_feed(spark, feed_dir)
     load = build_load(cust, orders, items)
+    kept_customers, kept_orders = surviving_keys(load)
+    kept_items = keep_referenced(load.priced_items, kept_orders, "order_id")
 
     def counts(name: str, landed: DataFrame, loaded: DataFrame, orphan_step: bool) -> DataFrame:
         a = landed.agg(F.count(F.lit(1)).alias("landed")).withColumn("loaded", F.lit(0).cast("bigint"))
@@ -75,9 +92,9 @@ def load_drop_report(spark: SparkSession, feed_dir: str) -> DataFrame:
         )
 
     return (
-        counts("customers", cust, load.customers, orphan_step=False)
-        .unionByName(counts("orders", orders, load.orders, orphan_step=True))
-        .unionByName(counts("order_items", items, load.order_items, orphan_step=True))
+        counts("customers", cust, kept_customers, orphan_step=False)
+        .unionByName(counts("orders", orders, kept_orders, orphan_step=True))
+        .unionByName(counts("order_items", items, kept_items, orphan_step=True))
     )
 
 
@@ -90,13 +107,13 @@ def quarantine(cust: DataFrame, orders: DataFrame, items: DataFrame) -> DataFram
     'no_customer_id', 'unknown_customer' (id on no customer row) or
     'customer_dropped' (id only on customers removed by deduplication). order lines:
     'no_order_id', 'unknown_order' (id on no order row) or 'order_dropped'."""
-    load = build_load(cust, orders, items)
+    loaded_customers, loaded_orders = surviving_keys(build_load(cust, orders, items))
     staged_c = stage_customers(cust)
     staged_o = stage_orders(orders)
     staged_i = stage_order_items(items)
 
     # Customers: rows per record minus the one kept row (if this record is kept).
-    kept_c = load.customers.select(*RECORD_KEY).withColumn("kept", F.lit(1))
+    kept_c = loaded_customers.select(*RECORD_KEY).withColumn("kept", F.lit(1))
     per_record_c = staged_c.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("rows"))
     dropped_c = (
         per_record_c.join(kept_c, list(RECORD_KEY), "left")
@@ -109,13 +126,13 @@ def quarantine(cust: DataFrame, orders: DataFrame, items: DataFrame) -> DataFram
     # Orders: all rows of a record share one customer id, so they are kept or
     # dropped together.
     known_customers = staged_c.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    kept_customers = load.customers.select("customer_id").distinct()
+    kept_customers = loaded_customers.select("customer_id").distinct()
     dropped_o = _orphans(
         staged_o, "customer_id", kept_customers, known_customers,
         ("no_customer_id", "unknown_customer", "customer_dropped"), "orders",
     )
     known_orders = staged_o.select("order_id").distinct()
-    kept_orders = load.orders.select("order_id").distinct()
+    kept_orders = loaded_orders.distinct()
     dropped_i = _orphans(
         staged_i, "order_id", kept_orders, known_orders,
         ("no_order_id", "unknown_order", "order_dropped"), "order_items",
