@@ -25,6 +25,7 @@ neither lose nor repeat rows. Progress lives in checkpoints under ``root``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +37,7 @@ from orderwright.functions import clean_email, normalize_status, utc_date
 from orderwright.operators import views as V
 from orderwright.operators.conform import stage_customers, stage_order_items, stage_orders
 from orderwright.operators.orphans import keep_referenced
-from orderwright.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS
+from orderwright.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS, TABLE_ORDER
 
 CUSTOMER_RECORD = ("src_file", "src_line", "customer_id", "email", "full_name", "signup_date",
                    "country_code", "is_active")
@@ -128,17 +129,19 @@ class StreamingLoad:
         writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
-    def start(self, trigger_once: bool = True, max_files: int | None = None) -> list[StreamingQuery]:
-        """Start the four streams. With ``trigger_once`` they process what has landed
-        (``max_files`` files per micro-batch) and stop."""
+    def start(
+        self, trigger_once: bool = True, max_files: int | None = None, streams: Sequence[str] = tuple(STREAMS)
+    ) -> list[StreamingQuery]:
+        """Start the named streams, by default all four. With ``trigger_once`` they process
+        what has landed (``max_files`` files per micro-batch) and stop."""
         return [
-            self._start(SINKS[name](self._source(feed, max_files)), name, mode, trigger_once)
-            for name, (feed, mode) in STREAMS.items()
+            self._start(SINKS[name](self._source(STREAMS[name][0], max_files)), name, STREAMS[name][1], trigger_once)
+            for name in streams
         ]
 
-    def run(self, max_files: int | None = None) -> None:
+    def run(self, max_files: int | None = None, streams: Sequence[str] = tuple(STREAMS)) -> None:
         """Process everything landed so far, then return."""
-        for query in self.start(trigger_once=True, max_files=max_files):
+        for query in self.start(trigger_once=True, max_files=max_files, streams=streams):
             query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
@@ -177,12 +180,11 @@ class StreamingLoad:
             V.exact_mean(F.col("total_revenue"), F.col("orders_count")).alias("average_order_value"),
         )
 
-    def publish(self, warehouse) -> None:
-        """Write the current customers, orders and order_items into the tables of a
+    def publish(self, warehouse, tables: Sequence[str] = TABLE_ORDER) -> None:
+        """Write the current rows of the named tables, by default all three, into a
         ``Warehouse`` (overwrite), parents first; rerunning gives the same tables."""
-        for table, current in (("customers", self.customers), ("orders", self.orders),
-                               ("order_items", self.order_items)):
-            warehouse.write(current(), table, "overwrite")
+        for table in tables:
+            warehouse.write(getattr(self, table)(), table, "overwrite")
 
     def invalid_order_items(self) -> DataFrame:
         """Invalid lines among the current order lines."""
