@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.session import scratch_path
@@ -18,6 +18,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def row_of(docs: DataFrame) -> Column:
+    """All columns but the text as one struct ``row``, so no name can clash."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, from ``row`` and ``text``."""
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` stored once in the shared scratch folder and read back.
 

@@ -282,3 +282,17 @@ def test_likeness_of_sets(spark):
     assert score("array()", "array()") == 1 and score("array()", "array(1)") == 0
     assert score("array(1, 2, 3)", "array(2, 3, 4)") == 0.5
     assert score("array(1)", "sequence(1, 100)") == 0
+
+
+def test_rows_that_share_an_id_lose_their_own_lines(spark):
+    """Two versions of document 1: only the common line goes from each."""
+    rows = [(1, "menu\nfirst own\nx"), (1, "second own\nmenu\ny"), *((i, "menu") for i in range(2, 11))]
+    got = line_dedup.reduced_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("row.doc_id = 1").collect()
+    assert {r.text for r in got} == {"first own\nx", "second own\ny"}
+
+
+def test_a_document_with_versions_in_two_pieces_counts_once(spark):
+    rows = [(i % 9, f"menu\n{i}") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert line_dedup.reduced_texts(docs).where("n_dropped > 0").count() == 0
+    assert line_dedup.reduced_texts(docs, 9).where("n_dropped = 1").count() == 900
