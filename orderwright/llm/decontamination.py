@@ -19,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from orderwright.llm.tables import read_documents, texts_of
+from orderwright.llm.tables import read_documents, row_of, texts_of, unpacked
 from orderwright.llm.words import ALPHANUMERIC, LOWER, slices, span_hashes, word_spans
 
 #: Characters of benchmark text in one block; its index takes about 20 times as many bytes.
 BLOCK_CHARS = 2_000_000
 
-_FOUND = "doc_id long, text string, n_words long, n_hit long, hits binary, items array<string>"
+_FOUND = ["n_words", "n_hit", "hits", "items"]
 
 
 def _words(texts: pa.Array):
@@ -136,7 +137,8 @@ def _search(index: Windows):
                     hits.append(zlib.compress(np.packbits(own).tobytes(), 1) if n_hit[-1] else None)
                     items.append(sorted({*(old["items"] or []), *names.get(i, ())}))
             added = [pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()), pa.array(items, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], *added], ["doc_id", "text", "n_words", "n_hit", "hits", "items"])
+            others = [n for n in batch.schema.names if n not in _FOUND]
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in others), *added], [*others, *_FOUND])
 
     return run
 
@@ -151,16 +153,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     that occur. Items that share an id count as one, items without an id are left out, and
     a null, empty or wordless text neither hits nor is hit.
     """
-    texts = texts_of(docs)
-    found = texts.selectExpr("doc_id", "text", "0L as n_words", "0L as n_hit", "cast(null as binary) as hits", "cast(array() as array<string>) as items")
+    return _search_all(texts_of(docs), benchmark, window)
+
+
+def _search_all(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """``texts``, which has a column ``text`` and one other, with what was found in each row."""
+    found = texts.selectExpr("*", "0L as n_words", "0L as n_hit", "cast(null as binary) as hits", "cast(array() as array<string>) as items")
+    schema = StructType([*texts.schema]).add("n_words", "long").add("n_hit", "long").add("hits", "binary").add("items", ArrayType(StringType()))
     items = benchmark.selectExpr("cast(item_id as string) as item_id", "cast(text as string) as text").where("item_id is not null and text is not null")
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 1) // BLOCK_CHARS)
     for block in range(blocks):
         rows = items.where(F.expr(f"pmod(xxhash64(item_id, text), {blocks}) = {block}")).collect()
         if windows := _windows([tuple(r) for r in rows], window):
-            found = found.mapInArrow(_search(_index(texts, windows, window)), _FOUND)
+            found = found.mapInArrow(_search(_index(texts, windows, window)), schema)
         elif block == 0:
-            found = found.mapInArrow(_search(_EMPTY), _FOUND)
+            found = found.mapInArrow(_search(_EMPTY), schema)
     return found
 
 
@@ -168,9 +175,9 @@ _EMPTY = Windows(np.zeros((1, 1), np.uint64), np.ones(1, np.int64), np.zeros(1,
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage of any item."""
-    hit = find_benchmark_passages(docs, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that hold a benchmark passage of any item."""
+    rows = docs.select(row_of(docs), F.col("text").cast("string").alias("text"))
+    return unpacked(_search_all(rows, benchmark, window).where("n_hit = 0"), docs)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.llm.components import connected_components
-from orderwright.llm.tables import read_documents, texts_of, written
+from orderwright.llm.tables import read_documents, row_of, texts_of, unpacked, written
 from orderwright.llm.words import LOWER, NON_SPACE, chain_hashes, mix, slices, span_hashes, word_spans
 
 REGISTERS, BAND = 80, 4
@@ -254,9 +254,18 @@ def _labelled(sketched: DataFrame, classes: DataFrame, parts: DataFrame, joined:
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that near-duplicate one with a smaller doc_id."""
-    gone = find_near_duplicates(docs, shingle, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, the one of the smallest doc_id.
+
+    Rows are compared one by one, also those that share a doc_id or have none.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), row_of(docs), F.col("text").cast("string").alias("text"))
+    rows = written(rows, "rows")  # keys must not change from one read to the next
+    found = find_near_duplicates(rows.selectExpr("key as doc_id", "text"), shingle, percent)
+    ids = rows.selectExpr("key", "row.doc_id as doc_id")
+    placed = written(found.selectExpr("doc_id as key", "component_id").join(ids, "key"), "placed")
+    first = placed.groupBy("component_id").agg(F.expr("min(struct(doc_id is null, doc_id, key)).key").alias("key"))
+    gone = placed.select("key").join(first, "key", "left_anti")
+    return unpacked(rows.join(gone, "key", "left_anti"), docs)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -296,3 +296,18 @@ def test_a_document_with_versions_in_two_pieces_counts_once(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
     assert line_dedup.reduced_texts(docs).where("n_dropped > 0").count() == 0
     assert line_dedup.reduced_texts(docs, 9).where("n_dropped = 1").count() == 900
+
+
+def test_stages_decide_by_row(spark):
+    """Rows that share a doc_id, or have none, are judged one by one."""
+    item = prose(50, 15)
+    own = [prose(60 + i, 60) for i in range(4)]
+    rows = [(1, own[0]), (1, own[0] + " end"), (1, own[1]), (None, own[1] + " end"), (None, own[2]), (2, own[3]), (2, f"{prose(70, 30)} {item}"), (None, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda df: sorted(r.text for r in df.collect())
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert left(decontamination.without_benchmark_passages(docs, benchmark)) == sorted(t for _, t in rows if item not in t)
+    unique = near_duplicates.keep_one_of_each(docs.where("doc_id is null or doc_id = 1"))
+    assert [t.removesuffix(" end") for t in left(unique)] == sorted([*own[:3], item])
+    lines = spark.createDataFrame([(i % 2 or None, f"menu\n{prose(i, 5)}") for i in range(20)], "doc_id long, text string")
+    assert line_dedup.without_repeated_lines(lines).where("text like 'menu%'").count() == 1
