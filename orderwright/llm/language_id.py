@@ -25,6 +25,8 @@ HASHES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA6B))
 USUAL = 2e-5
 #: Documents per language, on average, that filters are learned from.
 SAMPLE = 5000
+#: N-grams a text must have for a low score to count against it.
+ENOUGH = 20
 
 _DIGITS = (np.arange(256) >= 0x30) & (np.arange(256) <= 0x39)
 #: Lower-cases A-Z and turns all other ASCII characters but letters into spaces.
@@ -71,8 +73,9 @@ def _count(batches):
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
-def learn_filters(labelled: DataFrame) -> LanguageFilters:
-    """Filters from rows (doc_id, text, lang); rows with a null in any of them are left out.
+def learn_filters(labelled: DataFrame, least_count: int = 1) -> LanguageFilters:
+    """Filters from rows (doc_id, text, lang); rows with a null in any of them are left out,
+    and so are n-grams found less than ``least_count`` times in a language.
 
     Languages with more than SAMPLE documents are sampled down to about that many by a hash
     of doc_id. At most 64 languages can be told apart.
@@ -89,7 +92,7 @@ def learn_filters(labelled: DataFrame) -> LanguageFilters:
     counts = sample.select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = F.expr("sum(n) over (partition by lang)")
     # At most 1 / USUAL n-grams of a language are usual.
-    usual = counts.withColumn("total", totals).where(f"n >= {USUAL} * total").select("lang", "gram").toPandas()
+    usual = counts.withColumn("total", totals).where(f"n >= {USUAL} * total and n >= {least_count}").select("lang", "gram").toPandas()
     kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
     masks = np.zeros(PLACES, kind)
     false_positive = []
@@ -102,20 +105,28 @@ def learn_filters(labelled: DataFrame) -> LanguageFilters:
     return LanguageFilters(languages, masks, np.array(false_positive))
 
 
+def _best(filters: LanguageFilters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text, the language with the largest share of its n-grams, that share, and how
+    many n-grams the text has."""
+    best, score, size = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for row, grams, first in ngrams(texts):
+        masks = np.bitwise_and.reduce([filters.masks[at] for at in places(grams)])
+        n = np.maximum(np.diff(first), 1)
+        shares = []
+        for i, chance in enumerate(filters.false_positive):
+            held = np.append(0, np.cumsum(masks >> masks.dtype.type(i) & masks.dtype.type(1), dtype=np.int64))
+            shares.append((np.diff(held[first]) / n - chance) / (1 - chance))
+        best[row : row + len(n)] = np.argmax(shares, 0)
+        score[row : row + len(n)] = np.clip(np.max(shares, 0), 0, 1)
+        size[row : row + len(n)] = np.diff(first)
+    return best, score, size
+
+
 def _predict(filters: LanguageFilters):
     def run(batches):
         names = np.array(filters.languages, object)
         for batch in batches:
-            best, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for row, grams, first in ngrams(batch["text"]):
-                masks = np.bitwise_and.reduce([filters.masks[at] for at in places(grams)])
-                n = np.maximum(np.diff(first), 1)
-                shares = []
-                for i, chance in enumerate(filters.false_positive):
-                    held = np.append(0, np.cumsum(masks >> masks.dtype.type(i) & masks.dtype.type(1), dtype=np.int64))
-                    shares.append((np.diff(held[first]) / n - chance) / (1 - chance))
-                best[row : row + len(n)] = np.argmax(shares, 0)
-                score[row : row + len(n)] = np.clip(np.max(shares, 0), 0, 1)
+            best, score, _ = _best(filters, batch["text"])
             has_letter = batch["has_letter"].to_numpy(zero_copy_only=False).astype(bool)
             lang = pa.array(np.where(has_letter, names[best], "und").tolist(), pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], lang, pa.array(np.where(has_letter, score, 0.0))], ["doc_id", "lang_pred", "score"])
@@ -136,12 +147,31 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return rows.mapInArrow(_predict(filters), "doc_id long, lang_pred string, score double")
 
 
+def _in_a_language(learned: list[LanguageFilters], least: float):
+    def run(batches):
+        for batch in batches:
+            known = np.zeros(batch.num_rows, bool)
+            for filters in learned:
+                _, score, size = _best(filters, batch["text"])
+                known |= (score >= least) | (size < ENOUGH)
+            yield batch.filter(pa.array(known))
+
+    return run
+
+
 def with_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
     """``docs`` without texts of no language: those without letters, and those of which less
-    than ``least`` of the n-grams are usual in any language of ``docs``."""
-    found = identify_languages(docs, learn_filters(docs))
-    gone = found.where(f"lang_pred = 'und' or score < {least}").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    than ``least`` of the n-grams are usual in any language of ``docs``.
+
+    Texts without a label are one more language, so that languages nobody labelled stay.
+    Of these, only repeated n-grams count, or each odd text would vouch for itself.
+    Texts under ENOUGH n-grams are too short to judge and stay if they have a letter, as
+    do all texts if nothing could be learned. Every row is judged by itself.
+    """
+    unlabelled = docs.where("lang is null").select("doc_id", "text", F.lit("unlabelled").alias("lang"))
+    learned = [f for f in (learn_filters(docs), learn_filters(unlabelled, least_count=5)) if f.languages]
+    lettered = docs.where(r"text rlike '\\p{L}'")
+    return lettered.mapInArrow(_in_a_language(learned, least), docs.schema) if learned else lettered
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -311,3 +311,15 @@ def test_stages_decide_by_row(spark):
     assert [t.removesuffix(" end") for t in left(unique)] == sorted([*own[:3], item])
     lines = spark.createDataFrame([(i % 2 or None, f"menu\n{prose(i, 5)}") for i in range(20)], "doc_id long, text string")
     assert line_dedup.without_repeated_lines(lines).where("text like 'menu%'").count() == 1
+
+
+def test_only_texts_of_no_language_go(spark):
+    """Too short texts, unlabelled corpora and unlabelled languages stay; noise goes."""
+    noise = "".join(np.random.default_rng(5).choice(list("bcdfghjklmnpqrstvwxz "), 600))  # made up for the test
+    other = str.maketrans("abdefgiklmnoprstu", "uzwaxoyevrcbhjqid")
+    rows = [(i, prose(i, 60), "lu") for i in range(40)] + [(100 + i, prose(i, 60).translate(other), None) for i in range(40)]
+    odd = [(3, "12 + 3", None), (4, None, "lu"), (5, "De.", "lu"), (6, noise, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    want = sorted(t for _, t, _ in [*rows, odd[2]])
+    assert sorted(r.text for r in language_id.with_known_language(docs).collect()) == want
+    assert sorted(r.text for r in language_id.with_known_language(docs.withColumn("lang", F.lit(None).cast("string"))).collect()) == want
