@@ -18,6 +18,10 @@ from orderwright.llm.tables import read_documents, written
 from orderwright.llm.token_ids import tokenizer_definition
 
 
+#: Words from which a line is a passage, which one document is enough to hold.
+PASSAGE = 50
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are in no language."""
     return with_known_language(docs)
@@ -25,13 +29,22 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the first of the lines that ten documents or more hold."""
-    reduced = without_repeated_lines(docs)
-    return reduced.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else reduced
+    return _with_length(without_repeated_lines(docs))
+
+
+def _with_length(reduced: DataFrame) -> DataFrame:
+    return reduced.withColumn("n_chars", F.length("text").cast(reduced.schema["n_chars"].dataType)) if "n_chars" in reduced.columns else reduced
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return keep_one_of_each(docs)
+    """Keeps one document of each group of near copies, and the first of each passage that
+    the documents left still share.
+
+    Passages come second: a copy that had lost its passages would no longer resemble the
+    original, and its other lines would stay.
+    """
+    unique = written(keep_one_of_each(docs), "unique")
+    return _with_length(without_repeated_lines(unique, min_documents=2, least_words=PASSAGE))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,12 +122,12 @@ def _bitmaps(batches):
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["version"], maps], ["doc_id", "version", "keep_bitmap"])
 
 
-def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
+def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False, least_words: int = 1) -> DataFrame:
     """(doc_id, version, keep_bitmap) of the texts that lose a line.
 
     A line's key is the line without ASCII white space at its ends and with A-Z
     lower-cased. Lines go if ``min_documents`` documents or more hold their key; empty keys
-    never go. With ``keep_first``, the line of the smallest doc_id, version and position
+    never go, nor do lines under ``least_words`` words. With ``keep_first``, the line of the smallest doc_id, version and position
     stays. Bit i of the bitmap, least significant first, says whether line i stays; lines
     beyond its end stay. The bytes are compressed with zlib. Rows without a doc_id are left
     alone. Rows that share one count as one document, but each text, told apart by its hash
@@ -138,7 +138,7 @@ def keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = Fa
         .where("doc_id is not null")
         .selectExpr("doc_id", f"{_VERSION} as version", r"posexplode(split(text, '\n', -1)) as (position, line)")
         .selectExpr("doc_id", "version", "position", f"{_KEY} as key")
-        .where("key <> ''")
+        .where("key <> ''" if least_words < 2 else rf"length(key) >= {2 * least_words - 1} and size(split(key, '[{_SPACE}]+')) >= {least_words}")
         .selectExpr("xxhash64(key) as hash", "doc_id", "version", "position")
     )
     found = written(
@@ -188,13 +188,13 @@ def reduced_texts(docs: DataFrame, min_documents: int = 10, keep_first: bool = F
     return _reduced(rows, min_documents, keep_first)
 
 
-def _reduced(rows: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+def _reduced(rows: DataFrame, min_documents: int, keep_first: bool, least_words: int = 1) -> DataFrame:
     schema = StructType([rows.schema["row"]]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
-    bitmaps = keep_bitmaps(rows, min_documents, keep_first)
+    bitmaps = keep_bitmaps(rows, min_documents, keep_first, least_words)
     return rows.withColumn("version", F.expr(_VERSION)).join(bitmaps, ["doc_id", "version"], "left").drop("doc_id", "version").mapInArrow(_reduce, schema)
 
 
-def without_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = True) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = True, least_words: int = 1) -> DataFrame:
     """``docs`` with the text of each row reduced to its kept lines. Rows that had words and
     lost all of them to others go.
 
@@ -202,7 +202,7 @@ def without_repeated_lines(docs: DataFrame, min_documents: int = 10, keep_first:
     both the same doc_id and the same text are one document, and keep the same lines.
     """
     rows = docs.select(row_of(docs), F.expr("xxhash64(doc_id, text) as doc_id"), F.col("text").cast("string").alias("text"))
-    return unpacked(_reduced(rows, min_documents, keep_first).where("n_dropped = 0 or text rlike '[^\\\\s]'"), docs)
+    return unpacked(_reduced(rows, min_documents, keep_first, least_words).where("n_dropped = 0 or text rlike '[^\\\\s]'"), docs)
 
 
 def line_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
