@@ -159,6 +159,11 @@ def register_views(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     return list(VIEW_NAMES)
 
 
+def views_exist(spark) -> bool:
+    """Whether the session has the seven views."""
+    return spark.catalog.tableExists(VIEW_NAMES[0])
+
+
 def drop_views(spark) -> None:
     """Drop the seven views if they exist."""
     for name in VIEW_NAMES:

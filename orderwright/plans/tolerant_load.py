@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.operators.conform import failed_columns_sql, stage_customers, stage_order_items, stage_orders
-from orderwright.plans.load import build_load, customers_table, order_items_table, orders_table
+from orderwright.plans.load import Load, build_load, customers_table, order_items_table, orders_table
 from orderwright.plans.warehouse import Warehouse, default_warehouse
 from orderwright.schema import LANDING_COLUMNS, RECORD_KEY, TABLE_ORDER, TABLES
 from orderwright.session import scratch_path
@@ -20,14 +20,28 @@ from orderwright.sources import read_cust_feed, read_item_feed, read_order_feed
 _STAGES = {"customers": stage_customers, "orders": stage_orders, "order_items": stage_order_items}
 
 
-def with_faults(feed: DataFrame, table: str) -> DataFrame:
-    """Feed rows with ``faults``: the columns whose value cannot be stored or is required but
+def faults_sql(table: str) -> str:
+    """SQL over a staged feed: the columns whose value cannot be stored or is required but
     missing. A missing status is no fault, as it is stored as 'unknown'."""
     required = [c for c in TABLES[table].required if c != "status"]
     missing = ", ".join(f"CASE WHEN `{c}` IS NULL THEN '{c}' END" for c in required)
+    return f"array_union({failed_columns_sql(table)}, array_compact(array({missing})))"
+
+
+def with_faults(feed: DataFrame, table: str) -> DataFrame:
+    """Feed rows with ``faults``, the names of the columns that keep a row from being stored."""
     staged = _STAGES[table](feed, keep=["struct(*) AS landed"])
-    faults = f"array_union({failed_columns_sql(table)}, array_compact(array({missing})))"
-    return staged.selectExpr(f"{faults} AS faults", "landed").select("landed.*", "faults")
+    return staged.selectExpr(f"{faults_sql(table)} AS faults", "landed").select("landed.*", "faults")
+
+
+def accepted(feed: DataFrame, table: str) -> DataFrame:
+    """Feed rows that can be stored."""
+    return with_faults(feed, table).where("size(faults) = 0").drop("faults")
+
+
+def accepted_staged(feed: DataFrame, table: str) -> DataFrame:
+    """Feed rows that can be stored, typed as staged."""
+    return _STAGES[table](feed).where(f"size({faults_sql(table)}) = 0")
 
 
 def latest_values(feed: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -53,28 +67,39 @@ def tolerant_load(feeds: dict[str, DataFrame], warehouse: Warehouse, quarantine_
         path = scratch_path(spark, f"merged-{table}")
         marked = with_faults(feeds[table], table)
         marked.where("size(faults) > 0").write.parquet(f"{quarantine_path}/{table}")
-        latest_values(marked.where("size(faults) = 0").drop("faults"), TABLES[table].key).write.parquet(path)
+        latest_values(accepted(feeds[table], table), TABLES[table].key).write.parquet(path)
         merged[table] = spark.read.parquet(path)
         sizes[table] = (feeds[table].count(), spark.read.parquet(f"{quarantine_path}/{table}").count(), merged[table].count())
     load = build_load(*(merged[t] for t in TABLE_ORDER))
     cleaned = {"customers": customers_table(load), "orders": orders_table(load), "order_items": order_items_table(load)}
-    rows = []
+    rows, folders, version = [], {}, warehouse.new_version()
     for table in TABLE_ORDER:
-        loaded = warehouse.load_table(cleaned[table], table, "overwrite")
+        folder, loaded = warehouse.write_table(cleaned[table], table, version)
+        folders[table] = [folder]
         landed, quarantined, kept = sizes[table]
         rows.append((table, landed, quarantined, landed - quarantined - kept, kept - loaded, loaded))
-    warehouse.register_tables()
+    warehouse.commit(folders)
     return spark.createDataFrame(
         rows, "table_name STRING, landed BIGINT, quarantined BIGINT, merged BIGINT, dropped BIGINT, loaded BIGINT"
     )
 
 
-def load_with_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Load the three feeds into the default warehouse even when some records are bad or sent
-    again, and account for every landed row."""
-    feeds = {
+def read_feeds(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
+    """The three landed feeds by the name of their table."""
+    return {
         "customers": read_cust_feed(spark, feed_dir),
         "orders": read_order_feed(spark, feed_dir),
         "order_items": read_item_feed(spark, feed_dir),
     }
-    return tolerant_load(feeds, default_warehouse(spark), scratch_path(spark, "load-quarantine"))
+
+
+def planned_tolerant_load(feeds: dict[str, DataFrame]) -> Load:
+    """What ``tolerant_load`` stores, as plans: nothing runs or is written. Jobs that only ask
+    a question of the loaded rows start here."""
+    return build_load(*(latest_values(accepted(feeds[t], t), TABLES[t].key) for t in TABLE_ORDER))
+
+
+def load_with_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the three feeds into the default warehouse even when some records are bad or sent
+    again, and account for every landed row."""
+    return tolerant_load(read_feeds(spark, feed_dir), default_warehouse(spark), scratch_path(spark, "load-quarantine"))

@@ -182,9 +182,9 @@ class StreamingLoad:
 
     def publish(self, warehouse, tables: Sequence[str] = TABLE_ORDER) -> None:
         """Write the current rows of the named tables, by default all three, into a
-        ``Warehouse`` (overwrite), parents first; rerunning gives the same tables."""
-        for table in tables:
-            warehouse.write(getattr(self, table)(), table, "overwrite")
+        ``Warehouse`` in place of its stored ones; all switch over together."""
+        version = warehouse.new_version()
+        warehouse.commit({t: [warehouse.write_table(getattr(self, t)(), t, version)[0]] for t in tables})
 
     def invalid_order_items(self) -> DataFrame:
         """Invalid lines among the current order lines."""
