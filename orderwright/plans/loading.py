@@ -211,7 +211,7 @@ def duplicate_customer_map(spark: SparkSession, feed_dir: str) -> DataFrame:
     kept = load.customers.select(F.col("customer_id").alias("kept_customer_id"), "email")
     kept_ids = load.customers.select("customer_id")
     lost = (
-        staged.where(F.col("email").isNotNull())
+        staged.where("email IS NOT NULL AND customer_id IS NOT NULL")  # an id too large to store is no id
         .join(kept_ids, "customer_id", "left_anti")
         .select(F.col("customer_id").alias("dropped_customer_id"), "email")
         .distinct()

@@ -52,7 +52,7 @@ class LandingFolders:
     item_feed: str
 
 
-def _changes_sink(path: str):
+def changes_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -123,7 +123,7 @@ class StreamingLoad:
     def _start(self, df: DataFrame, name: str, mode: str, trigger_once: bool) -> StreamingQuery:
         writer = (
             df.writeStream.outputMode(mode)
-            .foreachBatch(_changes_sink(f"{self.root}/{name}"))
+            .foreachBatch(changes_sink(f"{self.root}/{name}"))
             .option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
         )
         writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")

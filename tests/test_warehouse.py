@@ -147,3 +147,27 @@ def test_skus_bought_together_count_orders_once(spark):
     rows = [(1, "b"), (1, "a"), (1, "a"), (2, "a"), (2, "b"), (2, "B"), (3, "a"), (3, None), (4, None)]
     got = skus_bought_together(spark.createDataFrame(rows, "order_id long, sku string")).collect()
     assert sorted(map(tuple, got)) == [("B", "a", 1, 1, 3), ("B", "b", 1, 1, 2), ("a", "b", 2, 3, 2)]
+
+
+def test_names_follow_every_load_and_reset(spark):
+    warehouse = _warehouse(spark)
+    run_load(spark, *_feeds(spark), warehouse)
+    views = warehouse.create_views()
+    run_load(spark, *_feeds(spark, orders=GOOD_ORDERS[:1], items=GOOD_ITEMS[:1]), warehouse)
+    counts = {name: spark.table(name).count() for name in ("customers", "orders", "order_items", *views)}
+    assert counts["orders"] == counts["vw_daily_metrics"] == counts["vw_top_skus"] == 1
+    warehouse.reset()
+    assert [spark.table(t).count() for t in ("customers", "orders", "order_items")] == [0, 0, 0]
+    warehouse.create_views()
+    run_load(spark, *_feeds(spark), warehouse)
+    assert spark.table("vw_daily_metrics").count() == 2
+
+
+def test_tables_switch_over_together(spark):
+    warehouse = _warehouse(spark)
+    run_load(spark, *_feeds(spark), warehouse)
+    version = warehouse.new_version()
+    folder, rows = warehouse.write_table(warehouse.table("orders").limit(1), "orders", version)
+    assert rows == 1 and _counts(warehouse) == [2, 2, 2]
+    warehouse.commit({"orders": [folder], "order_items": []})
+    assert _counts(warehouse) == [2, 1, 0]
