@@ -148,15 +148,15 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def _in_a_language(learned: list[LanguageFilters], least: float):
-    def run(batches):
-        for batch in batches:
-            known = np.zeros(batch.num_rows, bool)
-            for filters in learned:
-                _, score, size = _best(filters, batch["text"])
-                known |= (score >= least) | (size < ENOUGH)
-            yield batch.filter(pa.array(known))
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        for filters in learned:
+            _, score, size = _best(filters, texts)
+            found |= (score >= least) | (size < ENOUGH)
+        return pa.array(found)
 
-    return run
+    return known
 
 
 def with_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
@@ -171,7 +171,7 @@ def with_known_language(docs: DataFrame, least: float = 0.2) -> DataFrame:
     unlabelled = docs.where("lang is null").select("doc_id", "text", F.lit("unlabelled").alias("lang"))
     learned = [f for f in (learn_filters(docs), learn_filters(unlabelled, least_count=5)) if f.languages]
     lettered = docs.where(r"text rlike '\\p{L}'")
-    return lettered.mapInArrow(_in_a_language(learned, least), docs.schema) if learned else lettered
+    return lettered.where(_in_a_language(learned, least)(F.col("text").cast("string"))) if learned else lettered
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

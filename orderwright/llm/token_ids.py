@@ -4,6 +4,8 @@ Both kinds of tokenizer used here split a text at white space before they look u
 and no token crosses from a word into the white space after it. So a text's ids are those
 of its units in a row, a unit being white space with the word after it. Words repeat, so a
 worker keeps the ids of the units it has seen, by 64-bit hash.
+
+The name of a special token in a text, such as ``<|endoftext|>``, becomes that token.
 """
 
 from __future__ import annotations
@@ -45,7 +47,6 @@ class Encoder:
     def __init__(self, definition: str, spaces_matter: bool):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.spaces_matter = spaces_matter
         self._forget()
 

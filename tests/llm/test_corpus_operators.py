@@ -131,12 +131,11 @@ def test_dropping_lines_keeps_columns(docs, no_docs):
 def test_encoder_equals_whole_text_encoding(texts):
     from tokenizers import Tokenizer
 
-    more = ["  a  b\n\n c\t", "it's  <|endoftext|> x", "é è\u00a0 ê", "\u3000 y", "a\x1c b", "x \u0301y", "1 22  333 !! "]
+    more = ["  a  b\n\n c\t", "it's  <|endoftext|> x", "a<|endoftext|>b  <|endoftext|><|ENDOFTEXT|>\n", "é è\u00a0 ê", "\u3000 y", "a\x1c b", "x \u0301y", "1 22  333 !! "]
     rows = [t or "" for t in texts.values()] + more
     for name, spaces in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         definition = tokenizer_definition(name)
         plain = Tokenizer.from_str(definition)
-        plain.encode_special_tokens = True
         want = [e.ids for e in plain.encode_batch(rows, add_special_tokens=False)]
         own = Encoder(definition, spaces)
         for _ in range(2):  # the second time from memory
