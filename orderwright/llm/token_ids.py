@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from orderwright.llm.words import slices, span_hashes
 
-#: Distinct units that a worker remembers before it starts anew; about 150 MB.
+#: Distinct units that a worker remembers before it starts anew; about 40 MB.
 REMEMBERED = 1_000_000
 
 _BYTES = np.arange(256)
@@ -51,7 +51,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Sorted hashes of the units seen, and the number of each unit.
+        self.known, self.number = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.first = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
 
@@ -72,14 +73,15 @@ class Encoder:
         distinct, sample, unit = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self._forget()
-        place = np.fromiter(map(self.known.get, distinct.tolist(), iter(lambda: -1, 0)), np.int64, len(distinct))
-        new = np.flatnonzero(place < 0)
+        at = np.searchsorted(self.known, distinct)
+        place = np.append(self.number, 0)[at]
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
         if len(new):
             whole = data.tobytes()
             units = [whole[starts[i] : ends[i]].decode("utf-8", "replace") for i in sample[new]]
             found = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
             place[new] = np.arange(len(self.known), len(self.known) + len(new))
-            self.known.update(zip(distinct[new].tolist(), place[new].tolist()))
+            self.known, self.number = np.insert(self.known, at[new], distinct[new]), np.insert(self.number, at[new], place[new])
             self.first = np.append(self.first, self.first[-1] + np.cumsum([len(x) for x in found]))
             self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32))
         place = place[unit]
