@@ -266,6 +266,24 @@ def test_window_entropy_equals_plain_counts(spark):
         assert r.h == pytest.approx(max(entropy(r.v[i : i + 20]) for i in range(len(r.v) - 19)))
 
 
+def test_random_strings_of_each_kind_are_secrets_and_words_are_not(spark):
+    # The random strings are made up for the test.
+    letters, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = [letters, letters.upper(), letters.upper() + "234567", letters + digits, digits + "ABCDEF", letters + letters.upper() + digits + "+/"]
+    rng = np.random.default_rng(7)
+    random = ["".join(rng.choice(list(a), n)) for a in alphabets for n in (20, 32) for _ in range(50)]
+    words = [
+        "Rechtsschutzversicherungsgesellschaften", "internationalization_and_localization", "getElementsByClassNameAndAttribute",
+        "state-of-the-art-technology", "anticonstitutionnellement", "docs/reference/configuration/index", "2024-05-01_12-30-00-000000",
+    ]
+    long = ["".join(rng.choice(list("ACGT"), 300_000)), "".join(rng.choice(list(alphabets[-1]), 300_000))]
+    rows = spark.createDataFrame([(i, f"({v})") for i, v in enumerate(random + words + long)], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(rows).where("size(secrets) > 0").collect()}
+    for k in range(0, len(random), 100):
+        assert sum(i in found for i in range(k, k + 100)) >= 90
+    assert {i for i in found if i >= len(random)} == {len(random) + len(words) + 1}
+
+
 def test_next_documents_and_fingerprints(docs, texts, no_docs):
     rows = fingerprints.with_next_document(fingerprints.fingerprint_documents(docs), ["text"]).collect()
     order = sorted(texts, reverse=True)
