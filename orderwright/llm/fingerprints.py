@@ -1,10 +1,12 @@
 """Document fingerprints from the content words that follow common words.
 
-Common words such as "the" are spread evenly over running text but rare in menus and lists. Each
-run of them is an anchor, and the chain of the next content words is a signature. A document's
-fingerprint is the set of its signatures. Sets are filed in partitions by their size, such that
-sets more than one partition apart are too different in size to be alike; other pairs are
-compared by the Jaccard similarity, unless their sizes alone rule it out.
+Common words such as "the" are spread evenly over running text but rare in menus and lists. They
+are learned from the corpus, as the words that most documents of some size share. Each run of
+them is an anchor, and the chain of the next content words is a signature. So that texts without
+common words are covered too, one content word in eight, chosen by its hash, is an anchor itself.
+A document's fingerprint is the set of its signatures. Sets are filed in partitions by their size,
+such that sets more than one partition apart are too different in size to be alike; other pairs
+are compared by the Jaccard similarity, unless their sizes alone rule it out.
 
 Everything is SQL expressions and windows.
 """
@@ -18,34 +20,48 @@ from pyspark.sql import functions as F
 
 from orderwright.llm.tables import read_documents, texts_of
 
-#: The most frequent words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in a is that for it as was with be by on not he his are this at from or an "
-    "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei "
-    "de la le et les des en un du une que est pour qui dans par plus au sur avec "
-    "el los las y del se con no su para al lo como más o pero sus"
-).split()
+#: A word is common if at least this share of all documents hold it.
+COMMON = 0.05
+#: Most words that count as common; those in most documents come first.
+MOST_COMMON = 200
+#: One content word in so many is an anchor by itself.
+SPARSE = 8
 #: Content words in a signature.
 CHAIN = 2
 #: Likenesses below this are reported as 0.
 LEAST = 0.05
-#: Most ranges of ids that are ordered one by one; larger data makes larger ranges.
-MOST_RANGES = 1000
+#: Documents in a range of ids that one task orders, on average.
+RANGE = 20_000
 
+_NO_WORD = r"[^\\p{L}\\p{N}]+"
 
-def signatures(text: str, common_words: list[str] = COMMON_WORDS) -> str:
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The words that at least COMMON of all documents hold, at most MOST_COMMON of them.
+
+    Words are counted once a document, within each task first. Fewer than 20 documents have no
+    common words, since any word would be one.
+    """
+    found = docs.selectExpr(f"explode(array_distinct(split(lower(text), '{_NO_WORD}'))) as word").where("word <> ''")
+    total = docs.count()
+    if total * COMMON <= 1:
+        return []
+    counts = found.groupBy("word").count().where(f"count >= {COMMON * total}")
+    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(MOST_COMMON).collect()]
+
+
+def signatures(text: str, common: list[str]) -> str:
     """SQL for the sorted distinct signatures (ints) of a text column or expression.
 
     Words are runs of letters and digits in lower case. The start of a text counts as an anchor,
     so every text with a content word has a signature. Chains at the end are shorter.
     """
-    words = rf"concat(regexp_replace(lower({text}), '[^\\p{{L}}\\p{{N}}]+', ' '), ' ')"
-    anchors = "|".join(dict.fromkeys(common_words))
+    words = f"ltrim(concat(regexp_replace(lower({text}), '{_NO_WORD}', ' '), ' '))"
     # Each common word turns into a mark on the content word after it.
-    marked = f"regexp_replace(ltrim({words}), '(?<![^ ])(?:{anchors}) ', '#')"
+    marked = f"regexp_replace({words}, '(?<![^ ])(?:{'|'.join(common)}) ', '#')" if common else words
     content = f"split(concat('#', {marked}), ' ')"
     chain = ", ".join(f"ltrim('#', coalesce(get(w, i + {k}), ''))" for k in range(CHAIN))
-    signed = f"transform(w, (x, i) -> if(startswith(x, '#') and ltrim('#', x) <> '', hash({chain}), null))"
+    signed = f"transform(w, (x, i) -> if(ltrim('#', x) <> '' and (startswith(x, '#') or pmod(hash(x), {SPARSE}) = 0), hash({chain}), null))"
     # The outer transform gives the split words a name, so they are made once.
     return f"array_sort(array_distinct(array_compact(transform(array({content}), w -> {signed})[0])))"
 
@@ -67,39 +83,52 @@ def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Adds ``next_<column>`` of the document with the next smaller doc_id; after the smallest
     comes the largest. Rows without a doc_id come after all others.
 
-    The ids are cut into ranges at existing ids. Each range is ordered by itself, and the
-    document at a cut is also sent to the range above it, where it comes last.
+    The ids are cut into ranges at existing ids, the more the more documents there are. Each
+    range is ordered by itself, and the document at a cut is also sent to the range above it,
+    where it comes last.
     """
-    ranges = min(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
-    shares = ", ".join(f"{i / ranges}D" for i in range(1, ranges))
-    found = docs.selectExpr(f"percentile_approx(doc_id, array({shares}), 10000) as cuts", "max(doc_id) as top").first()
-    top = found.top or 0
-    cuts = ", ".join(f"{cut}L" for cut in sorted({*(found.cuts or []), top}))
-    placed = docs.withColumn("range", F.expr(f"size(filter(array({cuts}), cut -> cut < doc_id))")).selectExpr(
+    ids = docs.agg(F.count("doc_id"), F.max("doc_id")).first()
+    total, top = ids[0], ids[1] or 0
+    ranges = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE)
+    shares = ",".join(str(i / ranges) for i in range(1, ranges))
+    # Long lists are constants read from text, which Spark plans much faster than one item each.
+    found = docs.selectExpr(f"percentile_approx(doc_id, cast(split('{shares}', ',') as array<double>), {max(10_000, 10 * ranges)}) as cuts").first()
+    cuts = sorted({*(found.cuts or []), top})
+    listed = f"cast(split('{','.join(map(str, cuts))}', ',') as array<long>)"
+    # How many cuts are below an id, found by halving.
+    steps = ", ".join(str(1 << k) for k in reversed(range(len(cuts).bit_length())))
+    below = f"aggregate(array({steps}), 0, (n, step) -> if(get({listed}, n + step - 1) < doc_id, n + step, n))"
+    placed = docs.withColumn("range", F.expr(below)).selectExpr(
         "*",
         f"""explode(array_compact(array(
             named_struct('range', range, 'guest', 0),
             case when doc_id = {top}L then named_struct('range', 0, 'guest', 2)
-                 when array_contains(array({cuts}), doc_id) then named_struct('range', range + 1, 'guest', 1) end))) as place""",
+                 when get({listed}, range) = doc_id then named_struct('range', range + 1, 'guest', 1) end))) as place""",
     )
     order = "over (partition by place.range order by int(place.guest = 2), doc_id desc nulls last, place.guest)"
     following = placed.selectExpr("*", *(f"lead({c}) {order} as next_{c}" for c in columns))
     return following.where("place.guest = 0").drop("range", "place")
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, signatures) per document; a null text is an empty one."""
+def fingerprint_documents(docs: DataFrame, common: list[str] | None = None) -> DataFrame:
+    """(doc_id, text, signatures) per document; a null text is an empty one.
+
+    ``common`` are the words that serve as anchors, by default those of ``docs``. Fingerprints
+    can be compared if they were made with the same ones.
+    """
     texts = texts_of(docs).selectExpr("doc_id", "coalesce(text, '') as text")
-    return texts.withColumn("signatures", F.expr(signatures("text")))
+    return texts.withColumn("signatures", F.expr(signatures("text", common_words(texts) if common is None else common)))
 
 
 def edited_text_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How fingerprints react to edits: each document against itself with its last third taken
     from the next document, and against the next document."""
-    pairs = with_next_document(fingerprint_documents(read_documents(spark, folder)), ["text", "signatures"])
+    docs = read_documents(spark, folder)
+    common = common_words(texts_of(docs))
+    pairs = with_next_document(fingerprint_documents(docs, common), ["text", "signatures"])
     cut = "cast(floor(length(text) / 3) as int)"
     edited = pairs.withColumn("edited", F.expr(f"concat(substring(text, 1, length(text) - {cut}), substring(next_text, 1, {cut}))"))
-    edited = edited.withColumn("edited_signatures", F.expr(signatures("edited")))
+    edited = edited.withColumn("edited_signatures", F.expr(signatures("edited", common)))
     shown = lambda s: f"array_join(cast({s} as array<string>), ' ')"
     return edited.selectExpr(
         "doc_id",

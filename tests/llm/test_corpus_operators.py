@@ -294,6 +294,29 @@ def test_next_documents_and_fingerprints(docs, texts, no_docs):
     assert fingerprints.with_next_document(fingerprints.fingerprint_documents(no_docs), ["text"]).count() == 0
 
 
+def test_next_documents_across_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE", 3)
+    ids = [int(i) for i in np.random.default_rng(3).choice(10**12, 500, replace=False)] + [-5, 2**62]
+    rows = spark.createDataFrame([(i, str(i)) for i in [*ids, None]], "doc_id long, text string")
+    got = {r.doc_id: r.next_text for r in fingerprints.with_next_document(rows, ["text"]).where("doc_id is not null").collect()}
+    order = sorted(ids, reverse=True)
+    last = got.pop(order[-1])  # followed by the row without an id
+    assert got == {a: str(b) for a, b in zip(order, order[1:])} and last == "None"
+
+
+def test_common_words_are_learned_and_texts_without_them_are_covered(spark):
+    rng = np.random.default_rng(4)
+    word = lambda: "".join(rng.choice(list("bcdfgklmnprst"), 6))
+    running = [" ".join(f"zu {word()} {word()}" for _ in range(20)) for _ in range(60)]
+    lists = [", ".join(word() for _ in range(200)) for _ in range(5)]
+    rows = spark.createDataFrame(list(enumerate(running + lists + ["", None])), "doc_id long, text string")
+    assert fingerprints.common_words(rows) == ["zu"]
+    sizes = {r.doc_id: len(r.signatures) for r in fingerprints.fingerprint_documents(rows).collect()}
+    assert all(sizes[i] >= 20 for i in range(60)) and all(sizes[i] >= 8 for i in range(60, 65))
+    assert sizes[65] == sizes[66] == 0
+    assert fingerprints.common_words(rows.limit(0)) == []
+
+
 def test_likeness_of_sets(spark):
     score = lambda a, b: spark.sql(f"select {fingerprints.likeness('a', 'b')} from values (cast({a} as array<int>), cast({b} as array<int>)) as t(a, b)").first()[0]
     assert score("array()", "array()") == 1 and score("array()", "array(1)") == 0
