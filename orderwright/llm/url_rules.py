@@ -1,7 +1,8 @@
 """URL rules found by their rarest literal token, so few regular expressions run.
 
-A rule is ``host/path``, where ``*`` stands for any characters. It fits its host and all
-subdomains if the URL's path starts with the rule's. Each rule is filed under one of its whole
+A rule is ``host/path``, where ``*`` stands for any characters, but not for a ``/`` within the
+host, and ``^`` for the edge of a run of letters and digits. It fits its host and all subdomains
+if the URL's path starts with the rule's. Each rule is filed under one of its whole
 literal tokens, the one that the fewest URLs have. A URL's tokens then fetch the rules filed
 under them by a join, and only those are tried as regular expressions. Everything is DataFrame
 operations; the verdict depends on host and path alone, so each distinct pair is judged once.
@@ -22,13 +23,17 @@ SITE_RULES = [
     ("net/es/", "block"),
     ("net/fr/", "block"),
 ]
-#: Names that sites made for search engines often have; they decide where no site rule fits.
-NAME_RULES = [
-    ("cheap-pills.*/", "block"),
-    ("spam-farm.*/", "block"),
-    ("online-casino.*/", "block"),
-    ("free-download.*/", "block"),
-]
+#: Words in the names of hosts that hardly hold text worth keeping, by subject.
+UNWANTED_NAMES = {
+    "adult": "porn porno xxx sex hentai nude nudes camgirls escort escorts milf erotic erotik fetish",
+    "gambling": "casino casinos poker slots jackpot roulette blackjack betting sportsbook bingo togel",
+    "pills": "viagra cialis levitra xanax tramadol pills steroids",
+    "piracy": "warez torrent torrents keygen serialz nulled",
+    "advertising": "adserver doubleclick popads clickbank adclick",
+    "spam": "payday replica replicas spam linkfarm backlinks freebies",
+}
+#: Rules by name; they decide where no site rule fits.
+NAME_RULES = [(f"*^{name}^*", "block") for names in UNWANTED_NAMES.values() for name in names.split()]
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 #: Runs of ASCII letters and digits that nothing in the rule can make longer.
@@ -53,8 +58,10 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     seen = addresses.select(F.explode(F.array_distinct(_tokens("address"))).alias("token"))
     counts = seen.join(tokens.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
     rarest = tokens.join(counts, "token", "left").groupBy("rule").agg(F.min(F.struct(F.coalesce("n", F.lit(0)), "token")).alias("least"))
-    literal = F.regexp_replace("rule", r"([^A-Za-z0-9/*])", r"\\$1")
-    pattern = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.regexp_replace(literal, r"\*", ".*"))
+    literal = F.regexp_replace("rule", r"([^A-Za-z0-9/*^])", r"\\$1")
+    edges = F.regexp_replace(literal, r"\^", "(?:(?<![A-Za-z0-9])|(?![A-Za-z0-9]))")
+    host, path = F.regexp_extract(edges, "^[^/]*", 0), F.regexp_extract(edges, "/.*$", 0)
+    pattern = F.concat(F.lit(r"(?s)^(?:[^/]*\.)?"), F.regexp_replace(host, r"\*", "[^/]*"), F.regexp_replace(path, r"\*", ".*"))
     return rules.join(rarest, "rule").select("rule", "verdict", "is_site_rule", pattern.alias("pattern"), F.coalesce("least.token", F.lit("")).alias("token"))
 
 
@@ -87,7 +94,11 @@ def judge_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path, deciding rule and verdict."""
+def page_verdicts(spark: SparkSession, folder: str, rules: DataFrame | None = None) -> DataFrame:
+    """Every page's host, path, deciding rule and verdict.
+
+    ``rules`` is a table as ``rule_table`` makes it, for instance a block list read from a file;
+    by default, SITE_RULES and NAME_RULES decide.
+    """
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, rule_table(spark, SITE_RULES, NAME_RULES)).drop("url")
+    return judge_urls(pages, rule_table(spark, SITE_RULES, NAME_RULES) if rules is None else rules).drop("url")

@@ -236,6 +236,10 @@ def test_url_rules(spark):
         "ftp://x.net/es": ("x.net", "/es", None, "allow"),
         "x://net/fr/a#b": ("net", "/fr/a", "net/fr/", "block"),
         "http://b.spam-farm.org/": ("b.spam-farm.org", "/", None, "block"),
+        "http://best-casino.co.uk": ("best-casino.co.uk", "", None, "block"),
+        "http://mycasinotown.org/": ("mycasinotown.org", "/", None, "allow"),
+        "http://news.org/casino/": ("news.org", "/casino/", None, "allow"),
+        "http://casino.com/": ("casino.com", "/", "com/", "allow"),
         "http://com:80/": ("com:80", "/", None, "allow"),
         "no address": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
