@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwright.llm.tables import read_documents
+from orderwright.llm.tables import fraction, read_documents
 from orderwright.llm.words import ALPHANUMERIC, LOWER, slices
 
 N = 4
@@ -88,7 +88,7 @@ def learn_filters(labelled: DataFrame, least_count: int = 1) -> LanguageFilters:
     if not languages:
         return LanguageFilters([], np.zeros(PLACES, np.uint8), np.zeros(0))
     share = F.create_map(*(F.lit(x) for name in languages for x in (name, min(1.0, SAMPLE / sizes[name]))))
-    sample = labelled.where((F.expr("pmod(xxhash64(doc_id), 1000000) / 1e6") < share[F.col("lang")]))
+    sample = labelled.where(F.expr(fraction("doc_id")) < share[F.col("lang")])
     counts = sample.select("text", "lang").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = F.expr("sum(n) over (partition by lang)")
     # At most 1 / USUAL n-grams of a language are usual.

@@ -28,6 +28,15 @@ def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
+def fraction(*values: object) -> str:
+    """SQL for a number from 0 up to 1 by the hash of ``values``, in steps of 1e-12.
+
+    Fine steps keep a sample of rows small however many rows there are.
+    """
+    part = lambda *more: f"pmod(xxhash64({', '.join(map(str, (*values, *more)))}), 1000000)"
+    return f"({part()} + {part(-1)} / 1e6) / 1e6"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` stored once in the shared scratch folder and read back.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwright.llm.tables import read_documents, texts_of, written
+from orderwright.llm.tables import fraction, read_documents, texts_of, written
 from orderwright.llm.words import ALPHANUMERIC, LOWER, slices, span_hashes, word_spans
 
 FEATURES = 1 << 20
@@ -149,7 +149,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Classifier:
     sample = written(
         texts_of(docs)
         .join(F.broadcast(confirmed), "doc_id", "left")
-        .selectExpr("coalesce(toxic, false) as toxic", f"pmod(xxhash64(doc_id, 1), 1000000) < {share * 1e6} as sampled", "text")
+        .selectExpr("coalesce(toxic, false) as toxic", f"{fraction('doc_id', 1)} < {share} as sampled", "text")
         .where("toxic or sampled")
         .mapInArrow(_distinct_features, "toxic boolean, sampled boolean, features array<int>"),
         "toxicity-sample",
