@@ -57,8 +57,10 @@ def signatures(text: str, common: list[str]) -> str:
     so every text with a content word has a signature. Chains at the end are shorter.
     """
     words = f"ltrim(concat(regexp_replace(lower({text}), '{_NO_WORD}', ' '), ' '))"
-    # Each common word turns into a mark on the content word after it.
-    marked = f"regexp_replace({words}, '(?<![^ ])(?:{'|'.join(common)}) ', '#')" if common else words
+    # Each common word turns into a mark on the content word after it. Looking words up in a set
+    # costs the same however many are common.
+    listed = ", ".join(f"'{word}'" for word in common)
+    marked = f"replace(array_join(transform(split({words}, ' '), x -> if(x in ({listed}), '#', x)), ' '), '# ', '#')" if common else words
     content = f"split(concat('#', {marked}), ' ')"
     chain = ", ".join(f"ltrim('#', coalesce(get(w, i + {k}), ''))" for k in range(CHAIN))
     signed = f"transform(w, (x, i) -> if(ltrim('#', x) <> '' and (startswith(x, '#') or pmod(hash(x), {SPARSE}) = 0), hash({chain}), null))"
