@@ -9,22 +9,21 @@ output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderwright.functions import normalize_status
-from orderwright.schema import FEED_SCHEMAS
+from orderwright.schema import FEED_SCHEMAS, RECORD_KEY
+from orderwright.session import path_exists
 from orderwright.streaming.load import LandingFolders, changes_sink
 
 #: Statuses in which an order should not stay.
 WAITING = ("placed", "processing")
 
 _UNMATCHED = "table_name STRING, src_file STRING, src_line BIGINT, order_id BIGINT, landed_at TIMESTAMP"
-_STUCK = "order_id BIGINT, status STRING, since TIMESTAMP"
+_STAYS = "order_id BIGINT, status STRING, since TIMESTAMP, ongoing BOOLEAN, reported BOOLEAN, alert BOOLEAN, batch_id BIGINT"
 
 
 def unmatched_records(orders: DataFrame, items: DataFrame, hours: int = 72) -> DataFrame:
@@ -53,46 +52,28 @@ def unmatched_records(orders: DataFrame, items: DataFrame, hours: int = 72) -> D
     return alone.select(F.coalesce("orders", "order_items").alias("record")).select("record.*")
 
 
-def stuck_orders(orders: DataFrame, days: int = 14) -> DataFrame:
-    """(order_id, status, since) of orders that stay ``placed`` or ``processing`` for over ``days``.
-
-    The alert comes from a timer, so it does not wait for the order's next record. Only another
-    status restarts the clock. State holds one row per order. Timers count milliseconds."""
-    limit = days * 86_400_000_000
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        status, since, alerted = state.get if state.exists else (None, 0, True)
-        alerts = []
-
-        def alert() -> None:
-            alerts.append((key[0], status, pd.Timestamp(since, unit="us")))
-
-        if state.hasTimedOut:
-            alert()
-            alerted = True
-        else:
-            rows = pd.concat(batches).sort_values(["micros", "src_file", "src_line"], kind="stable")
-            for new_status, micros in zip(rows["status"], rows["micros"]):
-                if new_status == status:
-                    continue
-                if not alerted and micros - since > limit:
-                    alert()
-                status, since, alerted = new_status, int(micros), new_status not in WAITING
-            due = (since + limit) // 1000 - 1
-            if not alerted and due < state.getCurrentWatermarkMs():
-                alert()
-                alerted = True
-            elif not alerted:
-                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        state.update((status, since, alerted))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["order_id", "status", "since"])
-
-    records = orders.withWatermark("landed_at", "1 millisecond").select(
-        "order_id", normalize_status("status").alias("status"), "landed_at", F.unix_micros("landed_at").alias("micros"), "src_file", "src_line"
+def follow_stays(known: DataFrame, records: DataFrame, days: int = 14) -> DataFrame:
+    """What new order records and the time since change about the orders' stays in a status.
+
+    ``known`` holds the stays in a waiting status that go on, one per order at most, and whether
+    each is ``reported``; ``records`` are the new rows of the order feed. Comes out: every stay
+    that begins, ends or is due now, with ``alert`` where it lasts for over ``days`` and was not
+    reported before. Only another status ends a stay. An alert does not wait for the order's next
+    record: the last landing time is the clock for all orders."""
+    clock = F.lit(records.agg(F.max(F.unix_micros("landed_at"))).first()[0])
+    entries = known.select("order_id", "status", F.col("since").alias("landed_at"), "reported").unionByName(
+        records.select("order_id", normalize_status("status").alias("status"), "landed_at", *RECORD_KEY), allowMissingColumns=True
     )
-    return records.groupBy("order_id").applyInPandasWithState(
-        follow, _STUCK, "status STRING, since BIGINT, alerted BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout
+    # A known stay has no record key and so comes first among entries of one instant.
+    in_order = Window.partitionBy("order_id").orderBy("landed_at", *RECORD_KEY)
+    begun = entries.withColumn("before", F.lag("status").over(in_order)).where("before IS NULL OR status <> before")
+    stays = begun.withColumn("until", F.lead("landed_at").over(in_order)).where(F.col("status").isin(*WAITING))
+    lasted = F.coalesce(F.unix_micros("until"), clock) - F.unix_micros("landed_at")
+    due = F.coalesce(lasted > days * 86_400_000_000, F.lit(False))
+    return (
+        stays.withColumn("alert", due & ~F.coalesce("reported", F.lit(False)))
+        .where("reported IS NULL OR until IS NOT NULL OR alert")
+        .select("order_id", "status", F.col("landed_at").alias("since"), F.col("until").isNull().alias("ongoing"), due.alias("reported"), "alert")
     )
 
 
@@ -107,10 +88,10 @@ class LandingWatch:
     def _source(self, feed: str) -> DataFrame:
         return self.spark.readStream.schema(FEED_SCHEMAS[feed]).parquet(getattr(self.landing, feed))
 
-    def _catch_up(self, alerts: DataFrame, name: str) -> None:
+    def _catch_up(self, rows: DataFrame, name: str, sink: Callable[[DataFrame, int], None]) -> None:
         query = (
-            alerts.writeStream.outputMode("append")
-            .foreachBatch(changes_sink(f"{self.root}/{name}"))
+            rows.writeStream.outputMode("append")
+            .foreachBatch(sink)
             .option("checkpointLocation", f"{self.root}/_checkpoints/{name}")
             .trigger(availableNow=True)
             .start()
@@ -119,11 +100,29 @@ class LandingWatch:
 
     def catch_up_incomplete(self) -> None:
         """Process what has landed since the last run, for ``incomplete``."""
-        self._catch_up(unmatched_records(self._source("order_feed"), self._source("item_feed")), "incomplete")
+        alerts = unmatched_records(self._source("order_feed"), self._source("item_feed"))
+        self._catch_up(alerts, "incomplete", changes_sink(f"{self.root}/incomplete"))
 
     def catch_up_stuck(self) -> None:
         """Process what has landed since the last run, for ``stuck``."""
-        self._catch_up(stuck_orders(self._source("order_feed")), "stuck")
+        write = changes_sink(f"{self.root}/stuck")
+
+        def follow(records: DataFrame, batch_id: int) -> None:
+            write(follow_stays(self._waiting(batch_id), records), batch_id)
+
+        self._catch_up(self._source("order_feed"), "stuck", follow)
+
+    def _stays(self) -> DataFrame:
+        """The log of stays: what each batch changed about them."""
+        log = self.spark.read.schema(_STAYS)
+        return log.parquet(f"{self.root}/stuck") if path_exists(self.spark, f"{self.root}/stuck") else self.spark.createDataFrame([], _STAYS)
+
+    def _waiting(self, batch_id: int) -> DataFrame:
+        """The stays that went on before a batch. An order's last change tells; a batch that ends
+        one stay of an order and begins another has both, of which the ongoing one counts."""
+        change = F.struct("batch_id", "ongoing", "since", "status", "reported")
+        last = self._stays().where(F.col("batch_id") < batch_id).groupBy("order_id").agg(F.max(change).alias("last"))
+        return last.where("last.ongoing").select("order_id", "last.*")
 
     def incomplete(self) -> DataFrame:
         """Reported records without a counterpart, each once although copies may have landed."""
@@ -131,4 +130,4 @@ class LandingWatch:
 
     def stuck(self) -> DataFrame:
         """Reported stays, also of orders that have moved on since."""
-        return self.spark.read.schema(_STUCK).parquet(f"{self.root}/stuck").drop("batch_id")
+        return self._stays().where("alert").select("order_id", "status", "since")

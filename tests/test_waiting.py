@@ -41,3 +41,17 @@ def test_alerts(spark, tmp_path, cuts):
     ]
     stuck = sorted((r.order_id, r.status) for r in watch.stuck().collect())
     assert stuck == [(1, "placed"), (3, "placed"), (3, "processing")]
+
+
+def test_stay_over_the_limit_by_a_microsecond(spark, tmp_path):
+    """Two orders wait since the feed's start and one microsecond later; the last record lands 14
+    days and a microsecond after the start. Resuming without new files repeats no alert."""
+    landing = LandingFolders(*(str(tmp_path / f) for f in ("cust", "orders", "items")))
+    watch = LandingWatch(spark, landing, str(tmp_path / "state"))
+    records = [(1, after(0), 1), (2, after(0, 1), 2), (3, after(336, 1), 3)]
+    for order, landed, line in records:
+        row = (order, 7, None, "placed", None, None, "o/1", line, landed)
+        spark.createDataFrame([row], ORDER_FEED_SCHEMA).write.mode("append").parquet(landing.order_feed)
+        watch.catch_up_stuck()
+    watch.catch_up_stuck()
+    assert [(r.order_id, r.status) for r in watch.stuck().collect()] == [(1, "placed")]
