@@ -12,9 +12,9 @@ from orderwright.functions import clean_email, utc_date, utc_month
 from orderwright.operators.components import connected_components
 from orderwright.operators.timelines import as_of_join, pairs_within, sessions
 from orderwright.operators.views import LINE_MONEY_SUM, MONEY_SUM, line_revenue
-from orderwright.plans.load import customers_table, order_items_table, orders_table
+from orderwright.plans.load import customers_table, order_items_table, orders_table, table_columns
 from orderwright.plans.tolerant_load import accepted_staged, planned_tolerant_load, read_feeds
-from orderwright.schema import RECORD_KEY
+from orderwright.schema import ORDER_ITEMS, RECORD_KEY
 
 
 def orders_as_of_customer(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def likely_double_orders(orders: DataFrame, items: DataFrame, minutes: int = 30)
 def double_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders that a customer placed within half an hour of each other, to check before shipping."""
     load = planned_tolerant_load(read_feeds(spark, feed_dir))
-    return likely_double_orders(orders_table(load), order_items_table(load))
+    # Only lines of the orders found are looked up, so lines without a loaded order need no join of their own.
+    return likely_double_orders(orders_table(load), table_columns(load.priced_items, ORDER_ITEMS))
 
 
 def order_sessions(spark: SparkSession, feed_dir: str) -> DataFrame:

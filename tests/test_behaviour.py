@@ -84,3 +84,9 @@ def test_shared_emails_make_one_person(spark):
     orders = spark.createDataFrame([(1, 9, Decimal("2.50")), (2, 5, Decimal("1.00")), (3, 77, Decimal("9.00"))], "order_id long, customer_id int, total_amount decimal(12,2)")
     got = sorted(map(tuple, behaviour.people(customers, orders).collect()))
     assert got == [(3, [3, 5, 9], 2, Decimal("3.50")), (4, [4], 0, Decimal("0.00")), (6, [6], 0, Decimal("0.00"))]
+
+
+def test_double_orders_look_up_lines_without_planning_the_loaded_orders_again(spark, odd):
+    plan = behaviour.double_orders(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "order_feed" in line]
+    assert len(scans) <= 8
