@@ -149,6 +149,14 @@ def test_skus_bought_together_count_orders_once(spark):
     assert sorted(map(tuple, got)) == [("B", "a", 1, 1, 3), ("B", "b", 1, 1, 2), ("a", "b", 2, 3, 2)]
 
 
+def test_skus_bought_together_pairs_lines_without_joining_them(spark):
+    items = spark.createDataFrame([(1, "b"), (1, "a"), (None, "a"), (None, "b")], "order_id long, sku string")
+    pairs = skus_bought_together(items)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "order_id" in line]
+    assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 2, 2)]
+
+
 def test_names_follow_every_load_and_reset(spark):
     warehouse = _warehouse(spark)
     run_load(spark, *_feeds(spark), warehouse)
