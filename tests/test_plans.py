@@ -49,3 +49,8 @@ def test_status_filter_is_pushed_to_the_scan(spark, sf0001):
 
     df = read_order_feed(spark, sf0001).where(F.col("status") == "placed").select("order_id")
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,placed)]" in plan_text(df)
+
+
+def test_kept_order_lines_are_dealt_out_before_they_are_held(spark, sf0001):
+    text = plan_text(staging.drop_orphan_items(spark, sf0001))
+    assert 0 < text.rindex("HashAggregate") < text.index("Exchange hashpartitioning(src_file")
