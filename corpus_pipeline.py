@@ -14,7 +14,7 @@ from orderwright.llm.language_id import with_known_language
 from orderwright.llm.line_dedup import without_repeated_lines
 from orderwright.llm.near_duplicates import keep_one_of_each
 from orderwright.llm.packing import packed_sequences
-from orderwright.llm.tables import read_documents, written
+from orderwright.llm.tables import read_documents, written, written_alone
 from orderwright.llm.token_ids import tokenizer_definition
 
 
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Passages come second: a copy that had lost its passages would no longer resemble the
     original, and its other lines would stay.
     """
-    unique = written(keep_one_of_each(docs), "unique")
+    unique = written_alone(lambda: keep_one_of_each(docs), "unique")
     return _with_length(without_repeated_lines(unique, min_documents=2, least_words=PASSAGE))
 
 

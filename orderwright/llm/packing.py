@@ -17,17 +17,21 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwright.llm.tables import read_documents, texts_of, written
-from orderwright.llm.token_ids import encoder, tokenizer_definition
+from orderwright.llm.token_ids import encoder, tokenizer_definition, vocabulary_size
 
 GROUPS = 128
+#: Ids of a vocabulary this small are stored and shuffled in 16 bits, less this half of it.
+SMALL_VOCABULARY, HALF = 2**16, 2**15
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def _cut(definition: str, end_id: int, capacity: int, with_ids: bool):
+def _cut(definition: str, end_id: int, capacity: int, ids_type: str | None):
+    narrow = ids_type == "smallint"
+
     def run(batches):
         encode = encoder(definition, False).encode
         for batch in batches:
@@ -36,12 +40,13 @@ def _cut(definition: str, end_id: int, capacity: int, with_ids: bool):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]
-                    rows.append((doc, piece, start, len(part), zlib.crc32(part), part if with_ids else None))
+                    rows.append((doc, piece, start, len(part), zlib.crc32(part), part if ids_type else None))
             columns = list(zip(*rows)) or [()] * 6
             arrays = [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-            if with_ids:
-                arrays.append(pa.array([x.astype(np.int32) for x in columns[5]], pa.list_(pa.int32())))
+            if ids_type:
+                stored = [(x.astype(np.int32) - HALF).astype(np.int16) if narrow else x.astype(np.int32) for x in columns[5]]
+                arrays.append(pa.array(stored, pa.list_(pa.int16() if narrow else pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(arrays, names)
 
@@ -107,8 +112,23 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
     place in the sequence, without gaps. Rows that share a doc_id, or have none, are packed
     like any others. ``with_ids`` adds the piece's ids.
     """
-    schema = _PIECES + ", ids array<int>" * with_ids
-    pieces = written(texts_of(docs).mapInArrow(_cut(definition, end_id, capacity, with_ids), schema), "pieces")
+    ids_type = _ids_type(definition, end_id) if with_ids else None
+    placed = _placed(docs, definition, end_id, capacity, ids_type)
+    return placed.withColumn("ids", _whole_ids("ids", ids_type)) if with_ids else placed
+
+
+def _ids_type(definition: str, end_id: int) -> str:
+    return "smallint" if max(vocabulary_size(definition), end_id + 1) <= SMALL_VOCABULARY else "int"
+
+
+def _whole_ids(ids: str, ids_type: str) -> Column:
+    """The token ids themselves, from an array of them as stored."""
+    return F.transform(ids, lambda i: i.cast("int") + HALF) if ids_type == "smallint" else F.col(ids)
+
+
+def _placed(docs: DataFrame, definition: str, end_id: int, capacity: int, ids_type: str | None) -> DataFrame:
+    schema = _PIECES + (f", ids array<{ids_type}>" if ids_type else "")
+    pieces = written(texts_of(docs).mapInArrow(_cut(definition, end_id, capacity, ids_type), schema), "pieces")
     pieces = pieces.withColumn("group", F.expr(f"cast(pmod(xxhash64(doc_id, piece), {GROUPS}) as int)"))
     before: dict[tuple[int, int], int] = {}
     counts: dict[int, int] = defaultdict(int)
@@ -122,9 +142,11 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
 
 def packed_sequences(docs: DataFrame, definition: str, end_id: int = 0, capacity: int = 2048) -> DataFrame:
     """The training sequences themselves: sequence_id, doc_ids in order, and all ids."""
-    placed = pack_documents(docs, definition, end_id, capacity, with_ids=True)
+    ids_type = _ids_type(definition, end_id)
+    placed = _placed(docs, definition, end_id, capacity, ids_type)
     parts = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
-    return parts.selectExpr("sequence_id", "parts.doc_id as doc_ids", "flatten(parts.ids) as ids")
+    joined = parts.selectExpr("sequence_id", "parts.doc_id as doc_ids", "flatten(parts.ids) as ids")
+    return joined.withColumn("ids", _whole_ids("ids", ids_type))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwright.session import scratch_path
+from orderwright.session import remove_folder, scratch_path
+
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,5 +49,23 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     costs no more than the tasks it was running.
     """
     path = scratch_path(df.sparkSession, purpose)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_alone(make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """What ``make`` returns, ``written``; the tables that ``make`` itself had written on the
+    way are removed then, as nothing reads them any more."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        result = make()
+    finally:
+        _made.reset(token)
+    stored = written(result, purpose)
+    for path in made:
+        remove_folder(stored.sparkSession, path)
+    return stored

@@ -97,6 +97,11 @@ def encoder(definition: str, spaces_matter: bool) -> Encoder:
     return Encoder(definition, spaces_matter)
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than a tokenizer's largest id."""
+    return max(Tokenizer.from_str(definition).get_vocab(with_added_tokens=True).values(), default=-1) + 1
+
+
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
     """The text of a tokenizer's file in ``folder`` (default: TOKENIZER_DIR), read once
     where the job starts, so executors need no such file."""

@@ -14,7 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderwright.llm import decontamination, fingerprints, language_id, line_dedup, near_duplicates, packing, secrets, token_files, toxicity, url_rules
+from orderwright.llm.tables import written, written_alone
 from orderwright.llm.token_ids import Encoder, tokenizer_definition
+from orderwright.session import path_exists
 
 DOCUMENT = "doc_id long, text string, lang string, n_lines long, hits binary, row string"
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "nu", "ra") for b in ("do", "fi", "gu", "pe", "sta", "to")]
@@ -176,6 +178,27 @@ def test_packing_fills_sequences_without_gaps(docs, no_docs):
     assert sum(map(len, whole.ids)) == rows.length.sum()
 
 
+@pytest.mark.parametrize("end_id, stored", [(0, "smallint"), (70_000, "int")])
+def test_packed_ids_are_whole_however_they_are_stored(docs, end_id, stored):
+    definition = tokenizer_definition("word_bpe_49k.json")
+    assert packing._ids_type(definition, end_id) == stored
+    rows = packing.pack_documents(docs, definition, end_id, capacity=100, with_ids=True).toPandas()
+    assert all(zlib.crc32(np.array(r.ids, "<u4")) == r.ids_crc32 for r in rows.itertuples())
+    whole = packing.packed_sequences(docs, definition, end_id, capacity=100).toPandas()
+    assert sorted(i for ids in whole.ids for i in ids) == sorted(i for ids in rows.ids for i in ids)
+
+
+def test_tables_written_on_the_way_are_removed(spark):
+    on_the_way = []
+
+    def doubled():
+        on_the_way.append(written(spark.range(3), "halves"))
+        return on_the_way[0].selectExpr("2 * id as id")
+
+    assert sorted(r.id for r in written_alone(doubled, "doubled").collect()) == [0, 2, 4]
+    assert not path_exists(spark, on_the_way[0]._jdf.inputFiles()[0])
+
+
 def test_benchmark_passages_equal_brute_force(spark, docs, texts):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     items = [(1, " ".join(texts[2].split()[5:25])), (2, "ONE"), (3, None), (4, " . "), (None, "one"), (2, prose(7, 40))]
