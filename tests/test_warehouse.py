@@ -7,6 +7,7 @@ from feedrows import cust_rows, item_rows, order_rows
 from pyspark.sql import functions as F
 
 from orderwright.operators.analytics import skus_bought_together
+from orderwright.plans import warehouse as warehouse_jobs
 from orderwright.plans.loading import conversion_quarantine
 from orderwright.plans.warehouse import LoadRejected, Warehouse, reset_report, run_load
 from orderwright.session import scratch_path
@@ -157,6 +158,21 @@ def test_skus_bought_together_pairs_lines_without_joining_them(spark):
     assert [tuple(r) for r in pairs.collect()] == [("a", "b", 1, 2, 2)]
 
 
+def test_delivered_texts_do_not_move_with_the_lines(spark, tmp_path, monkeypatch):
+    plans, stage = {}, warehouse_jobs._stage
+
+    def watched(df, spec, path):
+        plans[spec.name] = df.select(*spec.columns, "_failed")._jdf.queryExecution().optimizedPlan().toString()
+        return stage(df, spec, path)
+
+    monkeypatch.setattr(warehouse_jobs, "_stage", watched)
+    warehouse_jobs.stage_load(spark, *_feeds(spark), str(tmp_path / "staged"))
+    for table in ("orders", "order_items"):
+        lines = plans[table].splitlines()
+        joined = next(i for i, line in enumerate(lines) if "Join LeftSemi" in line)
+        assert "_failed" in lines[joined + 1] and not any("raw_" in line.split(" AS _failed")[-1] for line in lines[: joined + 2])
+
+
 def test_names_follow_every_load_and_reset(spark):
     warehouse = _warehouse(spark)
     run_load(spark, *_feeds(spark), warehouse)
