@@ -45,9 +45,12 @@ def accepted_staged(feed: DataFrame, table: str) -> DataFrame:
 
 def latest_values(feed: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """One row per key: the values of its last row in file order, NULLs included, in the place
-    of its first."""
+    of its first.
+
+    Rows are dealt out by key before they are sorted into groups, so a task holds the rows of one
+    shuffle partition, not those of a whole file split."""
     values = [c for c in feed.columns if c not in (*key, *LANDING_COLUMNS)]
-    merged = feed.groupBy(*key).agg(
+    merged = feed.repartition(*key).groupBy(*key).agg(
         F.max_by(F.struct(*values), F.struct(*RECORD_KEY)).alias("last"),
         F.min(F.struct(*LANDING_COLUMNS)).alias("place"),
     )

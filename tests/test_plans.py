@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from orderwright.plans import analytics, checks, loading, staging
+from orderwright.plans.tolerant_load import latest_staged
+from orderwright.sources import read_order_feed
 
 
 def plan_text(df) -> str:
@@ -59,3 +61,8 @@ def test_kept_order_lines_are_dealt_out_before_they_are_held(spark, sf0001):
 def test_order_line_records_are_dealt_out_before_they_are_held(spark, sf0001):
     text = plan_text(staging.conform_order_items(spark, sf0001))
     assert 0 < text.rindex("HashAggregate") < text.index("Exchange hashpartitioning(src_file")
+
+
+def test_re_sent_orders_are_dealt_out_before_they_are_sorted(spark, sf0001):
+    text = plan_text(latest_staged(read_order_feed(spark, sf0001), "orders"))
+    assert 0 < text.rindex("SortAggregate") < text.index("Exchange hashpartitioning(order_id")
