@@ -55,12 +55,14 @@ def test_status_filter_is_pushed_to_the_scan(spark, sf0001):
 
 def test_kept_order_lines_are_dealt_out_before_they_are_held(spark, sf0001):
     text = plan_text(staging.drop_orphan_items(spark, sf0001))
-    assert 0 < text.rindex("HashAggregate") < text.index("Exchange hashpartitioning(src_file")
+    assert 0 < text.index("Window") < text.index("Sort") < text.index("Exchange hashpartitioning(src_file")
+    assert "HashAggregate" not in text
 
 
 def test_order_line_records_are_dealt_out_before_they_are_held(spark, sf0001):
     text = plan_text(staging.conform_order_items(spark, sf0001))
-    assert 0 < text.rindex("HashAggregate") < text.index("Exchange hashpartitioning(src_file")
+    assert 0 < text.index("Window") < text.index("Sort") < text.index("Exchange hashpartitioning(src_file")
+    assert "HashAggregate" not in text
 
 
 def test_re_sent_orders_are_dealt_out_before_they_are_sorted(spark, sf0001):
