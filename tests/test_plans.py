@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import pytest
 
+from orderwright.operators.constraints import count_rules
 from orderwright.plans import analytics, checks, loading, staging
 from orderwright.plans.tolerant_load import latest_staged
-from orderwright.sources import read_order_feed
+from orderwright.schema import RECORD_KEY
+from orderwright.sources import read_item_feed, read_order_feed
 
 
 def plan_text(df) -> str:
@@ -68,3 +70,9 @@ def test_order_line_records_are_dealt_out_before_they_are_held(spark, sf0001):
 def test_re_sent_orders_are_dealt_out_before_they_are_sorted(spark, sf0001):
     text = plan_text(latest_staged(read_order_feed(spark, sf0001), "orders"))
     assert 0 < text.rindex("SortAggregate") < text.index("Exchange hashpartitioning(order_id")
+
+
+def test_only_rows_that_break_a_rule_are_held_with_their_record(spark, sf0001):
+    items = read_item_feed(spark, sf0001)
+    counts = count_rules(items, ["order_id", "line_no"], "order_items", {"never": "false"}, RECORD_KEY)
+    assert "src_file" not in plan_text(counts)

@@ -1,8 +1,10 @@
-"""Copies of landed records are dropped where records are listed."""
+"""Copies of landed records: dropped where records are listed, counted once by the rules."""
 
 from __future__ import annotations
 
+from orderwright.operators.constraints import count_rules
 from orderwright.operators.dedup import distinct_records
+from orderwright.schema import RECORD_KEY
 
 # Made-up rows for the test: one record landed twice, one without a line number twice.
 ROWS = [("a.csv", 1, 10, "x"), ("a.csv", 1, 10, "x"), ("a.csv", 2, 10, None), ("b.csv", 1, None, "x"),
@@ -14,3 +16,12 @@ def test_each_record_is_kept_once(spark):
     records = distinct_records(spark.createDataFrame(ROWS, SCHEMA))
     assert records.columns == ["src_file", "src_line", "id", "text"]
     assert sorted(map(tuple, records.collect()), key=str) == sorted(set(ROWS), key=str)
+
+
+def test_rules_count_records_and_keys_count_rows(spark):
+    rules = {"is_x": "text = 'x'", "missing": "int(id IS NULL) + int(text IS NULL)", "never": "false"}
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    counts = {r.rule: r.n for r in count_rules(rows, ["id"], "t", rules, RECORD_KEY).collect()}
+    assert counts == {"rows": 7, "primary_key": 3, "is_x": 2, "missing": 2, "never": 0}
+    every_row = {r.rule: r.n for r in count_rules(rows, ["id"], "t", rules).collect()}
+    assert every_row == counts | {"is_x": 3}
