@@ -37,7 +37,7 @@ from orderwright.functions import clean_email, normalize_status, utc_date
 from orderwright.operators import views as V
 from orderwright.operators.conform import stage_customers, stage_order_items, stage_orders
 from orderwright.operators.orphans import keep_referenced
-from orderwright.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS, TABLE_ORDER
+from orderwright.schema import CUSTOMERS, FEED_SCHEMAS, ORDER_ITEMS, ORDERS, TABLE_ORDER, TABLES
 
 CUSTOMER_RECORD = ("src_file", "src_line", "customer_id", "email", "full_name", "signup_date",
                    "country_code", "is_active")
@@ -160,13 +160,15 @@ class StreamingLoad:
         current = _latest(self._read("customers"), ["email"])
         return current.select(*CUSTOMERS.columns)
 
-    def orders(self) -> DataFrame:
-        """Current orders: landed orders of surviving customers."""
-        return keep_referenced(self._read("orders"), self.customers(), "customer_id").select(*ORDERS.columns)
+    def orders(self, customers: DataFrame | None = None) -> DataFrame:
+        """Current orders: landed orders of surviving customers (``customers``, if they are at hand)."""
+        parents = self.customers() if customers is None else customers
+        return keep_referenced(self._read("orders"), parents, "customer_id").select(*ORDERS.columns)
 
-    def order_items(self) -> DataFrame:
-        """Current order lines: landed lines of current orders."""
-        return keep_referenced(self._read("order_items"), self.orders(), "order_id").select(*ORDER_ITEMS.columns)
+    def order_items(self, orders: DataFrame | None = None) -> DataFrame:
+        """Current order lines: landed lines of current orders (``orders``, if they are at hand)."""
+        parents = self.orders() if orders is None else orders
+        return keep_referenced(self._read("order_items"), parents, "order_id").select(*ORDER_ITEMS.columns)
 
     def daily_metrics(self) -> DataFrame:
         """Daily metrics over the current orders, from the per-day-and-customer state."""
@@ -182,9 +184,20 @@ class StreamingLoad:
 
     def publish(self, warehouse, tables: Sequence[str] = TABLE_ORDER) -> None:
         """Write the current rows of the named tables, by default all three, into a
-        ``Warehouse`` in place of its stored ones; all switch over together."""
+        ``Warehouse`` in place of its stored ones; all switch over together.
+
+        Orders and lines are matched with their parents as just written, where those are among
+        the named tables, so the current customers and orders are worked out once."""
         version = warehouse.new_version()
-        warehouse.commit({t: [warehouse.write_table(getattr(self, t)(), t, version)[0]] for t in tables})
+        folders: dict[str, list[str]] = {}
+        written: dict[str, DataFrame] = {}
+        for table in sorted(tables, key=TABLE_ORDER.index):
+            parent = {"orders": "customers", "order_items": "orders"}.get(table)
+            rows = getattr(self, table)(*([written[parent]] if parent in written else []))
+            folder = warehouse.write_table(rows, table, version)[0]
+            folders[table] = [folder]
+            written[table] = self.spark.read.schema(TABLES[table].schema).parquet(f"{warehouse.root}/{folder}")
+        warehouse.commit(folders)
 
     def invalid_order_items(self) -> DataFrame:
         """Invalid lines among the current order lines."""

@@ -99,3 +99,21 @@ def test_tables_are_empty_before_anything_lands(spark, tmp_path):
     assert load.orders().count() == 0
     assert load.daily_metrics().count() == 0
     assert load.order_items().columns == ["order_id", "line_no", "sku", "quantity", "unit_price", "category"]
+
+
+def test_publish_works_out_the_customers_once(spark, tmp_path, monkeypatch):
+    from orderwright.plans.warehouse import Warehouse
+
+    landing = LandingFolders(*(str(tmp_path / f) for f in ("cust", "orders", "items")))
+    _land(cust_rows(spark, CUSTOMERS_B), landing.cust_feed, "part=1")
+    _land(order_rows(spark, ORDERS_1), landing.order_feed, "part=1")
+    _land(item_rows(spark, ITEMS_1), landing.item_feed, "part=1")
+    load = StreamingLoad(spark, landing, str(tmp_path / "state"))
+    load.run()
+    calls = []
+    current = StreamingLoad.customers
+    monkeypatch.setattr(StreamingLoad, "customers", lambda self: calls.append(1) or current(self))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load.publish(warehouse)
+    assert len(calls) == 1
+    assert {r.order_id for r in warehouse.table("order_items").collect()} == {101, 103}
